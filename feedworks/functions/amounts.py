@@ -30,3 +30,16 @@ def clean_amount(col: Column | str) -> Column:
 def measure(col: Column | str) -> Column:
     """Orders, segment amounts and impressions: an unparseable amount counts as 0."""
     return F.coalesce(clean_amount(col), F.lit(0.0))
+
+
+def amount_sql(expr: str) -> str:
+    """The same rule as :func:`clean_amount`, as DuckDB SQL over the text ``expr``."""
+    stripped = f"NULLIF(regexp_replace(CAST({expr} AS VARCHAR), '[₹$€£\\s]', '', 'g'), '')"
+    return (
+        f"TRY_CAST(CASE WHEN regexp_full_match({stripped}, '-?\\d+,\\d+') THEN replace({stripped}, ',', '.') "
+        f"ELSE regexp_replace({stripped}, '[^0-9.\\-]', '', 'g') END AS DOUBLE)"
+    )
+
+
+def measure_sql(expr: str) -> str:
+    return f"COALESCE({amount_sql(expr)}, 0.0)"

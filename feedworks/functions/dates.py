@@ -56,3 +56,19 @@ def utc_date(ts: Column) -> Column:
 def parse_utc_timestamp(text: Column) -> Column:
     """ISO-8601 text with an offset, such as ``2024-01-01T16:09:00+00:00``, as an instant."""
     return F.try_to_timestamp(text)
+
+
+def date_sql(expr: str, formats: tuple[str, ...] = DATE_FORMATS) -> str:
+    """The same rule as :func:`parse_date`, as DuckDB SQL over the text ``expr``."""
+    strf = {"yyyy": "%Y", "MM": "%m", "dd": "%d", "HH": "%H", "mm": "%M", "ss": "%S"}
+    text = f"NULLIF(trim(CAST({expr} AS VARCHAR)), '')"
+    branches = []
+    for fmt in formats:
+        pattern = fmt
+        for token, code in strf.items():
+            pattern = pattern.replace(token, code)
+        rx = format_regex(fmt)[1:-1]
+        branches.append(
+            f"CASE WHEN regexp_full_match({text}, '{rx}') THEN CAST(try_strptime({text}, '{pattern}') AS DATE) END"
+        )
+    return "COALESCE(" + ", ".join(branches) + ")"

@@ -62,16 +62,18 @@ def report_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 
-REPORT_ORDER = (F.col("date").desc(), F.col("client_id").asc(), F.col("discount_code").asc(), F.col("show_name").asc())
+def report_order() -> list[Column]:
+    """Newest date first, then client, code and show: the four keys identify a row."""
+    return [F.col("date").desc(), F.col("client_id").asc(), F.col("discount_code").asc(), F.col("show_name").asc()]
 
 
 def top_report_rows(report: DataFrame, limit: int = REPORT_LIMIT, position: bool = False) -> DataFrame:
     """The first ``limit`` rows, newest date first; optionally numbered from 1."""
-    top = report.orderBy(*REPORT_ORDER).limit(limit)
+    top = report.orderBy(*report_order()).limit(limit)
     if not position:
         return top
     # At most ``limit`` rows reach this window, so one partition is bounded.
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*REPORT_ORDER)).cast("int"))
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*report_order())).cast("int"))
 
 
 def sales_report(facts: DataFrame, start=None, end=None, client: str | None = None, limit: int = REPORT_LIMIT) -> DataFrame:

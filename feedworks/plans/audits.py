@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.dates import parse_date, utc_date
+from feedworks.functions.amounts import amount_sql
+from feedworks.functions.dates import date_sql, parse_date, utc_date
 from feedworks.functions.text import client_of, join_key, key_or_null
 from feedworks.operators import feeds as fx
 from feedworks.sources.tables import Tables
@@ -66,3 +67,47 @@ def late_row_report(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
         F.min("date").alias("oldest_date"),
     ).select("src_key", client_of("src_key").alias("client_id"), "dated_rows", "late_rows", "oldest_date")
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each audit returns.
+DUPLICATE_ORDER_AUDIT_SQL = """
+SELECT order_id, count(*) AS row_count,
+       count(DISTINCT (order_id, code, order_date, subtotal_price, src_key)) AS distinct_rows,
+       count(DISTINCT src_key) AS file_count
+FROM promo_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+LOOKUP_FANOUT_AUDIT_SQL = """
+SELECT src_key, lower(trim(show_title)) AS show_key, count(*) AS lookup_rows,
+       count(DISTINCT NULLIF(lower(trim(code)), '')) AS distinct_codes
+FROM show_code_map WHERE show_title IS NOT NULL
+GROUP BY src_key, lower(trim(show_title)) HAVING count(*) > 1
+"""
+
+LATE_ROW_REPORT_SQL = f"""
+WITH d AS (
+  SELECT src_key, {date_sql('order_date')} AS dt FROM promo_orders
+  UNION ALL SELECT src_key, {date_sql('date')} FROM show_sale_rows
+  UNION ALL SELECT src_key, {date_sql('sale_date')} FROM unit_sale_rows
+), l AS (
+  SELECT object_key AS src_key, CAST(timezone('UTC', modified_at) AS DATE) AS landed FROM object_listing
+)
+SELECT src_key,
+       CASE WHEN split_part(src_key, '/', 1) = 'raw' THEN lower(split_part(src_key, '/', 2)) ELSE 'unknown' END AS client_id,
+       count(*) AS dated_rows, sum(CASE WHEN dt < landed - 7 THEN 1 ELSE 0 END) AS late_rows, min(dt) AS oldest_date
+FROM d JOIN l USING (src_key) WHERE dt IS NOT NULL GROUP BY src_key
+"""
+
+UNMATCHED_SHOWS_SQL = f"""
+WITH s AS (
+  SELECT regexp_extract(src_key, '^(.*/)', 1) AS folder, NULLIF(lower(trim("show")), '') AS show_key,
+         {amount_sql('sales')} AS r
+  FROM show_sale_rows
+), lk AS (
+  SELECT DISTINCT regexp_extract(src_key, '^(.*/)', 1) AS folder, NULLIF(lower(trim(show_title)), '') AS show_key
+  FROM show_code_map
+)
+SELECT s.show_key, count(*) AS row_count, count(DISTINCT s.folder) AS batch_count, sum(r) AS revenue
+FROM s LEFT JOIN lk ON s.folder = lk.folder AND s.show_key = lk.show_key
+WHERE lk.show_key IS NULL GROUP BY s.show_key
+"""

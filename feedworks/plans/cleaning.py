@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.amounts import clean_amount, measure
-from feedworks.functions.dates import parse_date
+from feedworks.functions.amounts import amount_sql, clean_amount, measure, measure_sql
+from feedworks.functions.dates import date_sql, parse_date
 from feedworks.functions.text import join_key, label
 from feedworks.operators.metrics import segment_shares
 from feedworks.sources.tables import Tables
@@ -73,3 +73,41 @@ def allocate_segments(spark: SparkSession, root: str) -> DataFrame:
         shares["lapsed_orders"].alias("lapsed_orders"),
         shares["active_orders"].alias("active_orders"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+NORMALIZE_DATES_SQL = f"""
+SELECT order_date, {date_sql('order_date')} AS date
+FROM (SELECT DISTINCT order_date FROM promo_orders)
+"""
+
+CLEAN_AMOUNTS_SQL = f"""
+SELECT raw_amount, {amount_sql('raw_amount')} AS amount
+FROM (SELECT subtotal_price AS raw_amount FROM promo_orders UNION SELECT value_eur FROM unit_sale_rows)
+"""
+
+NORMALIZE_KEYS_SQL = """
+SELECT kind, raw, lower(trim(raw)) AS join_key, CASE WHEN kind = 'show' THEN trim(raw) END AS label
+FROM (SELECT 'code' AS kind, code AS raw FROM promo_orders UNION SELECT 'show', "show" FROM show_sale_rows)
+"""
+
+FILL_MEASURES_SQL = f"""
+SELECT raw_amount, {measure_sql('raw_amount')} AS value
+FROM (SELECT orders AS raw_amount FROM show_sale_rows UNION SELECT "new" FROM show_sale_rows
+      UNION SELECT lapsed FROM show_sale_rows UNION SELECT active FROM show_sale_rows)
+"""
+
+ALLOCATE_SEGMENTS_SQL = f"""
+SELECT orders, "new", lapsed, active, segment_count,
+       CASE WHEN n > 0 THEN o / segment_count ELSE 0.0 END AS new_orders,
+       CASE WHEN l > 0 THEN o / segment_count ELSE 0.0 END AS lapsed_orders,
+       CASE WHEN a > 0 THEN o / segment_count ELSE 0.0 END AS active_orders
+FROM (
+  SELECT *, CAST((n > 0) AS INT) + CAST((l > 0) AS INT) + CAST((a > 0) AS INT) AS segment_count
+  FROM (
+    SELECT orders, "new", lapsed, active, {measure_sql('orders')} AS o, {measure_sql('"new"')} AS n,
+           {measure_sql('lapsed')} AS l, {measure_sql('active')} AS a
+    FROM (SELECT DISTINCT orders, "new", lapsed, active FROM show_sale_rows)
+  )
+)
+"""

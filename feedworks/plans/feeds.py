@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.config import DEFAULT_CONFIGS
+from feedworks.functions.amounts import amount_sql, measure_sql
+from feedworks.functions.dates import date_sql
 from feedworks.functions.text import folder_of, join_key, key_or_null
 from feedworks.operators import feeds as fx
 from feedworks.operators.batches import client_batches, rows_of_role
@@ -263,3 +265,115 @@ def silver_columns() -> tuple[str, ...]:
 
 def quarantine_columns() -> tuple[str, ...]:
     return QUARANTINE_COLUMNS
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+_ORDERS_TAGGED = f"""
+WITH allow AS (
+  SELECT DISTINCT regexp_extract(src_key, '^(.*/)', 1) AS folder, lower(trim(promo_code)) AS code_key
+  FROM promo_codes WHERE lower(trim(promo_code)) <> ''
+), o AS (
+  SELECT src_key, regexp_extract(src_key, '^(.*/)', 1) AS folder, lower(trim(code)) AS code_key,
+         {date_sql('order_date')} AS d, {amount_sql('subtotal_price')} AS r
+  FROM promo_orders
+), t AS (
+  SELECT o.*, COALESCE(a.code_key IS NOT NULL AND o.code_key <> '', false) AS listed
+  FROM o LEFT JOIN allow a ON o.folder = a.folder AND o.code_key = a.code_key
+), tagged AS (
+  SELECT *, CASE WHEN listed AND d IS NOT NULL AND r IS NOT NULL THEN NULL
+                 ELSE 'ALPHA_CODE_OR_DATA_INVALID' END AS reason
+  FROM t
+)"""
+
+DISTINCT_CODES_SQL = """
+SELECT DISTINCT src_key, lower(trim(promo_code)) AS discount_code
+FROM promo_codes WHERE lower(trim(promo_code)) <> ''
+"""
+
+SPLIT_VALID_SQL = _ORDERS_TAGGED + """
+SELECT src_key, reason, count(*) AS row_count FROM tagged GROUP BY src_key, reason
+"""
+
+MATCH_ALLOWLIST_SQL = _ORDERS_TAGGED + """
+SELECT src_key, code_key, listed, count(*) AS row_count FROM tagged GROUP BY src_key, code_key, listed
+"""
+
+DAILY_ORDER_TOTALS_SQL = _ORDERS_TAGGED + """
+SELECT src_key, d AS date, code_key AS discount_code, CAST(count(*) AS DOUBLE) AS orders, sum(r) AS revenue
+FROM tagged WHERE reason IS NULL GROUP BY src_key, d, code_key
+"""
+
+_SHOW_PAIRS = f"""
+WITH s AS (
+  SELECT src_key, regexp_extract(src_key, '^(.*/)', 1) AS folder, NULLIF(lower(trim("show")), '') AS show_key,
+         NULLIF(trim("show"), '') AS show_label, NULLIF(lower(trim(promo_code)), '') AS own,
+         {date_sql('date')} AS d, {amount_sql('sales')} AS r, {measure_sql('orders')} AS o,
+         {measure_sql('"new"')} AS n, {measure_sql('lapsed')} AS l, {measure_sql('active')} AS a
+  FROM show_sale_rows
+), lk AS (
+  SELECT regexp_extract(src_key, '^(.*/)', 1) AS folder, NULLIF(lower(trim(show_title)), '') AS show_key,
+         NULLIF(lower(trim(code)), '') AS code
+  FROM show_code_map WHERE NULLIF(lower(trim(show_title)), '') IS NOT NULL
+), pairs AS (
+  SELECT s.*, lk.show_key IS NOT NULL AS matched,
+         CASE WHEN lk.show_key IS NOT NULL THEN COALESCE(lk.code, s.own) END AS discount_code,
+         CAST((n > 0) AS INT) + CAST((l > 0) AS INT) + CAST((a > 0) AS INT) AS segment_count
+  FROM s LEFT JOIN lk ON s.folder = lk.folder AND s.show_key = lk.show_key
+)"""
+
+ENRICH_SHOW_CODES_SQL = _SHOW_PAIRS + """
+SELECT src_key, show_key, discount_code, matched, count(*) AS row_count FROM pairs
+GROUP BY src_key, show_key, discount_code, matched
+"""
+
+DAILY_SEGMENT_TOTALS_SQL = _SHOW_PAIRS + """
+SELECT src_key, d AS date, discount_code, max(show_label) AS show_name, sum(o) AS orders, sum(r) AS revenue,
+       sum(CASE WHEN n > 0 THEN o / segment_count ELSE 0.0 END) AS new_orders,
+       sum(CASE WHEN l > 0 THEN o / segment_count ELSE 0.0 END) AS lapsed_orders,
+       sum(CASE WHEN a > 0 THEN o / segment_count ELSE 0.0 END) AS active_orders
+FROM pairs
+WHERE matched AND segment_count > 0 AND d IS NOT NULL AND r IS NOT NULL AND discount_code IS NOT NULL
+GROUP BY src_key, d, discount_code
+"""
+
+DAILY_UNIT_TOTALS_SQL = f"""
+SELECT src_key, date, discount_code, show_name, orders, revenue,
+       CASE WHEN orders > 0 THEN revenue / orders END AS revenue_per_order
+FROM (
+  SELECT src_key, d AS date, code AS discount_code, sum(u) AS orders, sum(r) AS revenue, max(item) AS show_name
+  FROM (
+    SELECT src_key, {date_sql('sale_date')} AS d, {amount_sql('value_eur')} AS r, {measure_sql('units')} AS u,
+           lower(trim(code)) AS code, trim(item_id) AS item
+    FROM unit_sale_rows
+  ) WHERE d IS NOT NULL AND r IS NOT NULL
+  GROUP BY src_key, d, code
+)
+"""
+
+CRM_GATE_SQL = """
+WITH crm AS (
+  SELECT client_id, regexp_extract(src_key, '^(.*/)', 1) AS folder, lower(ref_header) AS h,
+         NULLIF(lower(trim(ref_value)), '') AS k
+  FROM crm_refs
+), usable AS (
+  SELECT * FROM crm
+  WHERE (client_id = 'beta' AND h IN ('show', 'show_name', 'omaha showname'))
+     OR (client_id = 'gamma' AND h IN ('id', 'showid'))
+), present AS (SELECT DISTINCT client_id, folder FROM usable),
+cnt AS (SELECT client_id, folder, k, count(*) AS n FROM usable WHERE k IS NOT NULL GROUP BY client_id, folder, k),
+sales AS (
+  SELECT 'beta' AS client_id, src_key, regexp_extract(src_key, '^(.*/)', 1) AS folder,
+         NULLIF(lower(trim("show")), '') AS k FROM show_sale_rows
+  UNION ALL
+  SELECT 'gamma', src_key, regexp_extract(src_key, '^(.*/)', 1), NULLIF(lower(trim(id)), '') FROM unit_sale_rows
+), j AS (
+  SELECT s.client_id, s.src_key, p.folder IS NOT NULL AS has, c.n
+  FROM sales s
+  LEFT JOIN present p ON p.client_id = s.client_id AND p.folder = s.folder
+  LEFT JOIN cnt c ON c.client_id = s.client_id AND c.folder = s.folder AND c.k = s.k
+)
+SELECT client_id, src_key, bool_or(has) AS crm_present, count(*) AS rows_in,
+       sum(CASE WHEN has THEN COALESCE(n, 0) ELSE 1 END) AS rows_passed,
+       sum(CASE WHEN has AND n IS NULL THEN 1 ELSE 0 END) AS rows_rejected
+FROM j GROUP BY client_id, src_key
+"""

@@ -139,3 +139,101 @@ def batch_run_status(spark: SparkSession, root: str, configs=DEFAULT_CONFIGS) ->
         )
     )
     return known.unionByName(unknown)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+_CLIENT = "CASE WHEN split_part({k}, '/', 1) = 'raw' THEN lower(split_part({k}, '/', 2)) ELSE 'unknown' END"
+
+# Role rule: longest role name contained in the file name, else in the whole key.
+_ROLE = (
+    "CASE client_id "
+    "WHEN 'alpha' THEN COALESCE(CASE WHEN contains(fn, 'orders') THEN 'orders' WHEN contains(fn, 'codes') THEN 'codes' END, "
+    "CASE WHEN contains(lk, 'orders') THEN 'orders' WHEN contains(lk, 'codes') THEN 'codes' END, 'unknown') "
+    "WHEN 'beta' THEN COALESCE(CASE WHEN contains(fn, 'shows_and_codes') THEN 'shows_and_codes' "
+    "WHEN contains(fn, 'salesforce') THEN 'salesforce' WHEN contains(fn, 'sales') THEN 'sales' END, "
+    "CASE WHEN contains(lk, 'shows_and_codes') THEN 'shows_and_codes' WHEN contains(lk, 'salesforce') THEN 'salesforce' "
+    "WHEN contains(lk, 'sales') THEN 'sales' END, 'unknown') "
+    "WHEN 'gamma' THEN COALESCE(CASE WHEN contains(fn, 'salesforce') THEN 'salesforce' WHEN contains(fn, 'sales') THEN 'sales' END, "
+    "CASE WHEN contains(lk, 'salesforce') THEN 'salesforce' WHEN contains(lk, 'sales') THEN 'sales' END, 'unknown') "
+    "WHEN 'adscribe' THEN COALESCE(CASE WHEN contains(fn, 'adscribe') THEN 'adscribe' END, "
+    "CASE WHEN contains(lk, 'adscribe') THEN 'adscribe' END, 'unknown') "
+    "ELSE 'unknown' END"
+)
+
+_CLASSIFIED = f"""
+WITH base AS (
+  SELECT *, {_CLIENT.format(k='object_key')} AS client_id, regexp_extract(object_key, '^(.*/)', 1) AS folder,
+         lower(regexp_extract(object_key, '([^/]*)$', 1)) AS fn, lower(object_key) AS lk,
+         replace(etag, '"', '') AS file_hash
+  FROM object_listing
+), classified AS (
+  SELECT *, {_ROLE} AS role,
+         CASE WHEN client_id NOT IN ('alpha', 'beta', 'gamma', 'adscribe') THEN 'unknown_client'
+              WHEN ({_ROLE}) = 'unknown' THEN 'unknown_role' ELSE 'ok' END AS status
+  FROM base
+), latest AS (
+  SELECT * FROM classified WHERE status = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY folder, role ORDER BY modified_at DESC, object_key DESC) = 1
+)"""
+
+SCAN_MANIFEST_SQL = f"""
+SELECT object_key, regexp_extract(object_key, '^(.*/)', 1) AS folder,
+       regexp_extract(object_key, '([^/]*)$', 1) AS file_name, {_CLIENT.format(k='object_key')} AS client_id,
+       object_size, modified_at, replace(etag, '"', '') AS file_hash
+FROM object_listing
+"""
+
+CLASSIFY_FILES_SQL = _CLASSIFIED + """
+SELECT object_key, client_id, folder, role, status FROM classified
+"""
+
+LATEST_FILE_PER_ROLE_SQL = _CLASSIFIED + """
+SELECT client_id, folder, role, object_key, modified_at, file_hash, object_size FROM latest
+"""
+
+CHECK_EMPTY_FILES_SQL = _CLASSIFIED + """
+SELECT object_key, client_id, folder, role FROM latest
+WHERE object_size = 0 AND role IN ('orders', 'codes', 'sales', 'shows_and_codes', 'adscribe')
+"""
+
+ROUTE_ARRIVALS_SQL = f"""
+WITH e AS (
+  SELECT bucket, url_decode(replace(object_key, '+', ' ')) AS k, replace(etag, '"', '') AS et,
+         COALESCE(version_id, '') AS v, object_size, event_time
+  FROM object_events WHERE event_source = 'aws:s3'
+)
+SELECT bucket, k AS object_key, {_CLIENT.format(k='k')} AS client_id,
+       CASE WHEN COALESCE(et, '') <> '' THEN et ELSE bucket || ':' || k || ':' || CAST(object_size AS VARCHAR) END AS file_hash,
+       v AS version_id, object_size, event_time,
+       CASE WHEN {_CLIENT.format(k='k')} IN ('alpha', 'beta', 'gamma', 'adscribe') THEN 'routed' ELSE 'unknown_client' END AS status
+FROM e WHERE ends_with(k, '.csv')
+"""
+
+ARRIVAL_RUN_IDS_SQL = f"""
+WITH r AS ({ROUTE_ARRIVALS_SQL}), named AS (
+  SELECT *, substr(sha1(client_id || ':' || object_key || ':' || CASE WHEN version_id <> '' THEN version_id ELSE file_hash END), 1, 28) AS digest,
+         substr(regexp_replace(regexp_replace(lower(regexp_extract(object_key, '([^/]*)$', 1)), '[^a-z0-9-]', '-', 'g'), '^-+|-+$', '', 'g'), 1, 28) AS slug0
+  FROM r WHERE status = 'routed'
+), ids AS (
+  SELECT *, substr(client_id || '-' || CASE WHEN slug0 = '' THEN 'file' ELSE slug0 END || '-' || digest, 1, 80) AS run_id FROM named
+)
+SELECT run_id, client_id, object_key, file_hash, version_id, object_size, event_time FROM ids
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_time, file_hash) = 1
+"""
+
+_CURRENT_ITEMS = """
+WITH cur AS (
+  SELECT *, TRY_CAST(updated_at AS TIMESTAMPTZ) AS ts FROM run_ledger
+  QUALIFY row_number() OVER (PARTITION BY item_key ORDER BY TRY_CAST(updated_at AS TIMESTAMPTZ) DESC NULLS LAST, run_id DESC) = 1
+)"""
+
+LATEST_VERSIONS_SQL = _CURRENT_ITEMS + """
+SELECT client_id, file_type, latest_hash, run_id, ts AS updated_at FROM cur
+WHERE starts_with(item_key, 'latest#') AND status = 'SUCCESS'
+"""
+
+STALE_LOCK_REPORT_SQL = _CURRENT_ITEMS + """
+SELECT client_id, run_id, status, to_timestamp(expires_at) AS expires_at,
+       to_timestamp(expires_at) < TIMESTAMPTZ '2024-07-01 00:00:00+00' AS expired
+FROM cur WHERE starts_with(item_key, 'lock#') AND status IS DISTINCT FROM 'RELEASED'
+"""

@@ -112,3 +112,72 @@ def approx_revenue_quantiles(spark: SparkSession, root: str, accuracy: int = 10_
     facts = Tables(spark, root).fact_current.where(F.col("revenue").isNotNull())
     q = facts.groupBy("client_id").agg(F.percentile_approx("revenue", [0.5, 0.95], accuracy).alias("q"))
     return q.select("client_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+_MEASURE_SUMS = (
+    "sum(revenue) AS revenue, sum(orders) AS orders, sum(new_orders) AS new_orders, "
+    "sum(lapsed_orders) AS lapsed_orders, sum(active_orders) AS active_orders, sum(impressions) AS impressions"
+)
+_REPORT_GROUP = (
+    "SELECT date, client_id, COALESCE(discount_code, 'n/a') AS discount_code, "
+    "COALESCE(show_name, 'n/a') AS show_name, " + _MEASURE_SUMS
+)
+
+REPORT_TOTALS_SQL = _REPORT_GROUP + " FROM fact_current GROUP BY 1, 2, 3, 4"
+
+KPI_SUMMARY_SQL = f"""
+SELECT count(*) AS row_count, COALESCE(sum(revenue), 0.0) AS total_revenue,
+       COALESCE(sum(orders), 0.0) AS total_orders, count(DISTINCT NULLIF(client_id, '')) AS client_count
+FROM ({REPORT_TOTALS_SQL})
+"""
+
+TOP_REPORT_ROWS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY date DESC, client_id, discount_code, show_name) AS INT) AS position
+FROM ({REPORT_TOTALS_SQL}) ORDER BY date DESC, client_id, discount_code, show_name LIMIT 1000
+"""
+
+UNION_FACTS_SQL = """
+SELECT date, client_id, discount_code, show_name, revenue, orders, new_orders, lapsed_orders, active_orders, impressions
+FROM fact_current
+UNION ALL
+SELECT date, client_id, discount_code, show_name, revenue, orders, new_orders, lapsed_orders, active_orders, impressions
+FROM fact_batches
+"""
+
+SALES_REPORT_SQL = (
+    _REPORT_GROUP
+    + " FROM fact_current WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31' GROUP BY 1, 2, 3, 4"
+    + " ORDER BY date DESC, client_id, discount_code, show_name LIMIT 1000"
+)
+
+FILTER_FACTS_SQL = """
+SELECT * FROM fact_current
+WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31' AND client_id = 'beta'
+"""
+
+REVENUE_PER_ORDER_SQL = """
+SELECT client_id, discount_code, revenue, orders,
+       CASE WHEN orders > 0 AND revenue IS NOT NULL THEN revenue / orders END AS revenue_per_order
+FROM (
+  SELECT client_id, discount_code, sum(revenue) AS revenue, sum(orders) AS orders
+  FROM fact_current WHERE client_id IN ('alpha', 'beta', 'gamma') GROUP BY client_id, discount_code
+)
+"""
+
+CODE_REVENUE_RANKING_SQL = """
+SELECT client_id, CAST(rnk AS INT) AS rank, discount_code, revenue
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY revenue DESC, discount_code) AS rnk
+  FROM (
+    SELECT client_id, discount_code, sum(revenue) AS revenue FROM fact_current
+    WHERE discount_code IS NOT NULL GROUP BY client_id, discount_code
+  ) WHERE revenue IS NOT NULL
+) WHERE rnk <= 10
+"""
+
+MONTHLY_CLIENT_REVENUE_SQL = """
+SELECT client_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(revenue) AS revenue, sum(orders) AS orders,
+       count(DISTINCT discount_code) AS code_count, count(DISTINCT date) AS days
+FROM fact_current GROUP BY 1, 2
+"""
