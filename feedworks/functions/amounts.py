@@ -14,13 +14,14 @@ from feedworks.functions.text import blank_to_null
 
 # Characters stripped before parsing: the four currency signs and ASCII white space.
 CURRENCY_AND_SPACE = r"[₹$€£\s]"
+CURRENCY_AND_SPACE_CHARS = "₹$€£ \t\n\x0b\f\r"
 DECIMAL_COMMA = r"^-?\d+,\d+$"
 NOT_NUMERIC = r"[^0-9.\-]"
 
 
 def clean_amount(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    stripped = blank_to_null(F.regexp_replace(c.cast("string"), CURRENCY_AND_SPACE, ""))
+    stripped = blank_to_null(F.translate(c.cast("string"), CURRENCY_AND_SPACE_CHARS, ""))
     numeric = F.when(stripped.rlike(DECIMAL_COMMA), F.regexp_replace(stripped, ",", ".")).otherwise(
         F.regexp_replace(stripped, NOT_NUMERIC, "")
     )
