@@ -103,14 +103,15 @@ def feed_row_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per upload feed file: input rows against loaded, rejected and dropped rows (copies count)."""
     t = Tables(spark, root)
     parts = []
-    for client, job, table in (
-        ("alpha", alpha_feed, t.promo_orders),
-        ("beta", beta_feed, t.show_sale_rows),
-        ("gamma", gamma_feed, t.unit_sale_rows),
+    for client, job, table, role in (
+        ("alpha", alpha_feed, t.promo_orders, "orders"),
+        ("beta", beta_feed, t.show_sale_rows, "sales"),
+        ("gamma", gamma_feed, t.unit_sale_rows, "sales"),
     ):
         result = job(t)
         inputs = table.groupBy("src_key").agg(F.count(F.lit(1)).alias("input_rows"))
-        files = result.tagged.select("src_key").distinct()
+        # every chosen data file, including files that hold no rows
+        files = client_batches(t.object_listing, client).select(F.col(f"{role}_key").alias("src_key"))
         bal = files.join(inputs, "src_key", "left").join(result.balance(), "src_key", "left")
         parts.append(
             bal.select(
