@@ -111,8 +111,12 @@ def allow_list(codes: DataFrame) -> DataFrame:
     )
 
 
-def tag_orders(orders: DataFrame, codes: DataFrame) -> DataFrame:
-    """Alpha rows with code key, date, revenue, listed flag and reason."""
+def tag_orders(orders: DataFrame, codes: DataFrame, fallback_codes: DataFrame | None = None) -> DataFrame:
+    """Alpha rows with code key, date, revenue, listed flag and reason.
+
+    ``fallback_codes`` (a ``code_key`` column) is a corrected allow-list that also counts,
+    used when rejected rows are replayed.
+    """
     orders = _with_batch_columns(orders)
     o = orders.select(
         "*",
@@ -122,7 +126,12 @@ def tag_orders(orders: DataFrame, codes: DataFrame) -> DataFrame:
     )
     allowed = allow_list(codes).withColumn("_listed", F.lit(True))
     t = o.join(allowed, ["folder", "code_key"], "left")
-    listed = F.coalesce(F.col("_listed"), F.lit(False)) & (F.col("code_key") != "")
+    listed = F.coalesce(F.col("_listed"), F.lit(False))
+    if fallback_codes is not None:
+        fb = fallback_codes.select("code_key").distinct().withColumn("_fallback", F.lit(True))
+        t = t.join(fb, "code_key", "left")
+        listed = listed | F.coalesce(F.col("_fallback"), F.lit(False))
+    listed = listed & (F.col("code_key") != "")
     reason = first_reason((~listed | F.col("_date").isNull() | F.col("_revenue").isNull(), ALPHA_INVALID))
     return t.select(
         "*",
@@ -133,9 +142,9 @@ def tag_orders(orders: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def promo_orders(orders: DataFrame, codes: DataFrame) -> FeedResult:
+def promo_orders(orders: DataFrame, codes: DataFrame, fallback_codes: DataFrame | None = None) -> FeedResult:
     """Alpha: daily orders (one per valid row) and revenue per approved code."""
-    t = tag_orders(orders, codes)
+    t = tag_orders(orders, codes, fallback_codes)
     valid = t.where(F.col("reason").isNull())
     daily = valid.groupBy("src_key", "run_id", F.col("_date").alias("date"), F.col("code_key").alias("discount_code")).agg(
         F.count(F.lit(1)).cast("double").alias("orders"),
@@ -183,10 +192,20 @@ def prepare_show_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def enrich_show_codes(sales: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Sale rows joined to the distinct lookup codes of their folder, with copy counts."""
+def enrich_show_codes(sales: DataFrame, lookup: DataFrame, fallback_lookup: DataFrame | None = None) -> DataFrame:
+    """Sale rows joined to the distinct lookup codes of their folder, with copy counts.
+
+    With ``fallback_lookup`` (lookup rows of a corrected list), rows whose folder's lookup
+    misses their show are looked up there instead.
+    """
     s = prepare_show_sales(sales)
     t = s.join(lookup_counts(lookup), ["folder", "show_key"], "left")
+    if fallback_lookup is not None:
+        fb = lookup_counts(fallback_lookup).drop("folder")
+        fb = fb.groupBy("show_key", "_lookup_code").agg(F.sum("_n_lookup").alias("_n_lookup"))
+        found = t.where(F.col("_n_lookup").isNotNull())
+        missed = t.where(F.col("_n_lookup").isNull()).drop("_lookup_code", "_n_lookup").join(fb, "show_key", "left")
+        t = found.unionByName(missed)
     return t.select(
         "*",
         F.col("_n_lookup").isNotNull().alias("matched"),
@@ -194,15 +213,30 @@ def enrich_show_codes(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def tag_show_sales(sales: DataFrame, lookup: DataFrame, crm: DataFrame | None = None) -> DataFrame:
-    t = enrich_show_codes(sales, lookup)
+def _fallback_crm(t: DataFrame, fallback_crm: DataFrame | None, headers, key: str) -> tuple[DataFrame, Column]:
+    """Adds the corrected CRM list's copy count per key (no folder) as a second chance."""
+    if fallback_crm is None:
+        return t, F.col("_n_crm")
+    _, counts = _crm_counts(fallback_crm, headers)
+    fb = counts.groupBy("_crm_key").agg(F.sum("_n_crm").alias("_n_crm_fallback")).withColumnRenamed("_crm_key", key)
+    return t.join(fb, key, "left"), F.coalesce(F.col("_n_crm"), F.col("_n_crm_fallback"))
+
+
+def tag_show_sales(
+    sales: DataFrame,
+    lookup: DataFrame,
+    crm: DataFrame | None = None,
+    fallback_lookup: DataFrame | None = None,
+    fallback_crm: DataFrame | None = None,
+) -> DataFrame:
+    t = enrich_show_codes(sales, lookup, fallback_lookup)
     if crm is not None:
         present, counts = _crm_counts(crm, BETA_CRM_HEADERS)
         t = t.join(present, "folder", "left").join(
             counts.withColumnRenamed("_crm_key", "show_key"), ["folder", "show_key"], "left"
         )
         crm_present = F.coalesce(F.col("_crm_present"), F.lit(False))
-        n_crm = F.col("_n_crm")
+        t, n_crm = _fallback_crm(t, fallback_crm, BETA_CRM_HEADERS, "show_key")
     else:
         crm_present = F.lit(False)
         n_crm = F.lit(None).cast("long")
@@ -225,9 +259,15 @@ def tag_show_sales(sales: DataFrame, lookup: DataFrame, crm: DataFrame | None =
     )
 
 
-def show_sales(sales: DataFrame, lookup: DataFrame, crm: DataFrame | None = None) -> FeedResult:
+def show_sales(
+    sales: DataFrame,
+    lookup: DataFrame,
+    crm: DataFrame | None = None,
+    fallback_lookup: DataFrame | None = None,
+    fallback_crm: DataFrame | None = None,
+) -> FeedResult:
     """Beta: show sales attributed to codes, gated by the optional CRM list, orders split by segment."""
-    t = tag_show_sales(sales, lookup, crm)
+    t = tag_show_sales(sales, lookup, crm, fallback_lookup, fallback_crm)
     valid = t.where(F.col("_status") == LOADED)
     w = F.col("_copies")
     daily = valid.groupBy("src_key", "run_id", F.col("_date").alias("date"), "discount_code").agg(
@@ -266,7 +306,9 @@ def prepare_unit_sales(sales: DataFrame, blank_as_null: bool = True) -> DataFram
     )
 
 
-def tag_unit_sales(sales: DataFrame, crm: DataFrame | None = None, blank_as_null: bool = True) -> DataFrame:
+def tag_unit_sales(
+    sales: DataFrame, crm: DataFrame | None = None, blank_as_null: bool = True, fallback_crm: DataFrame | None = None
+) -> DataFrame:
     t = prepare_unit_sales(sales, blank_as_null)
     if crm is not None:
         present, counts = _crm_counts(crm, GAMMA_CRM_HEADERS)
@@ -274,7 +316,7 @@ def tag_unit_sales(sales: DataFrame, crm: DataFrame | None = None, blank_as_null
             counts.withColumnRenamed("_crm_key", "_id_key"), ["folder", "_id_key"], "left"
         )
         crm_present = F.coalesce(F.col("_crm_present"), F.lit(False))
-        n_crm = F.col("_n_crm")
+        t, n_crm = _fallback_crm(t, fallback_crm, GAMMA_CRM_HEADERS, "_id_key")
     else:
         crm_present = F.lit(False)
         n_crm = F.lit(None).cast("long")
@@ -302,9 +344,9 @@ def unit_daily(valid: DataFrame) -> DataFrame:
     return daily.withColumn("revenue_per_order", revenue_per_order())
 
 
-def unit_sales(sales: DataFrame, crm: DataFrame | None = None) -> FeedResult:
+def unit_sales(sales: DataFrame, crm: DataFrame | None = None, fallback_crm: DataFrame | None = None) -> FeedResult:
     """Gamma: daily units and revenue per code, optionally checked against the CRM id list."""
-    t = tag_unit_sales(sales, crm)
+    t = tag_unit_sales(sales, crm, fallback_crm=fallback_crm)
     daily = unit_daily(t.where(F.col("_status") == LOADED))
     facts = conform_schema(daily, client_id="gamma", source_file=F.col("src_key"))
     rejected = _expand(t.where(F.col("_status") == REJECTED))
