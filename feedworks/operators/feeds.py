@@ -360,12 +360,7 @@ def unit_sales(sales: DataFrame, crm: DataFrame | None = None, fallback_crm: Dat
 def tag_ad_rows(lines: DataFrame) -> DataFrame:
     """Parsed ad rows with canonical fields, measures and reason."""
     lines = _with_batch_columns(lines)
-    run_ids = None
-    if "run_id" in lines.columns:
-        run_ids = lines.select("src_key", "run_id").dropDuplicates(["src_key"])
-    p = parse_ad_lines(lines.select("src_key", "line_no", "line"), with_fields=True)
-    if run_ids is not None:
-        p = p.join(run_ids, "src_key", "left")
+    p = parse_ad_lines(lines.select("src_key", "line_no", "line", "run_id"), with_fields=True, keep=("run_id",))
     revenue = F.when(F.col("has_revenue_column"), clean_amount("revenue_cell")).otherwise(F.lit(0.0))
     reason = first_reason((F.col("date").isNull(), AD_NO_DATE))
     return p.select(

@@ -62,27 +62,29 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_ad_lines(lines: DataFrame, with_fields: bool = False) -> DataFrame:
+def parse_ad_lines(lines: DataFrame, with_fields: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-empty data line: ``src_key, line_no, header, cells``.
 
     ``cells`` has one entry per header cell: missing trailing cells are NULL and extra
     cells are dropped. The header of a file is its line 1. With ``with_fields`` the rows
-    also carry the canonical field cells and the first valid date.
+    also carry the canonical field cells and the first valid date. Columns named in
+    ``keep`` (such as a run id) are carried through from the data lines.
     """
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
-        "src_key", "line_no", split_cells(F.col("line")).alias("_cells"), "line"
+        "src_key", "line_no", split_cells(F.col("line")).alias("_cells"), "line", *keep
     )
     parsed = data.join(file_headers(lines), "src_key", "inner")
     aligned = F.transform(F.col("header"), lambda h, i: F.get(F.col("_cells"), i))
     parsed = parsed.withColumn("cells", aligned)
     if not with_fields:
-        return parsed.select("src_key", "line_no", "header", "cells")
+        return parsed.select("src_key", "line_no", "header", "cells", *keep)
     c = F.col("cells")
     return parsed.select(
         "src_key",
         "line_no",
         "header",
         "cells",
+        *keep,
         F.coalesce(*[parse_date(F.get(c, F.col(f"date_idx_{i}"))) for i in range(len(DATE_CANDIDATES))]).alias("date"),
         F.get(c, F.col("code_idx")).alias("code_cell"),
         F.get(c, F.col("show_idx")).alias("show_cell"),
