@@ -149,7 +149,7 @@ def required_roles_col(client: Column, configs=DEFAULT_CONFIGS) -> Column:
 
 
 def roles_table(spark: SparkSession, configs=DEFAULT_CONFIGS) -> DataFrame:
-    """One row per (client, role) with its position, required flag and column contract."""
+    """One row per (client, role) with its position, required flag and required columns."""
     rows = []
     for c in configs:
         for i, role in enumerate(c.roles):

@@ -43,7 +43,7 @@ def scan_manifest(listing: DataFrame, bucket: str | None = None) -> DataFrame:
 def role_of(client: Column, key: Column, configs=DEFAULT_CONFIGS, match: str = "longest") -> Column:
     """Role of a file: the longest role name in the lower-cased file name, else in the key.
 
-    ``match="first"`` applies the original rule instead: the first role in config order that
+    ``match="first"`` applies the simpler rule instead: the first role in config order that
     is a substring of the whole lower-cased key.
     """
     name = F.lower(file_name_of(key))
@@ -133,7 +133,7 @@ def header_cells(header_line: Column) -> Column:
 
 
 def required_columns_col(client: Column, role: Column, configs=DEFAULT_CONFIGS) -> Column:
-    """The role's column contract as an array, NULL for roles without one."""
+    """The columns a role must carry, as an array; NULL for roles without requirements."""
     expr = None
     for cfg in configs:
         for r, cols in cfg.required_columns.items():
@@ -147,10 +147,10 @@ def check_headers(listing: DataFrame, configs=DEFAULT_CONFIGS) -> DataFrame:
     chosen = chosen_files(listing, configs)
     required = required_columns_col(F.col("client_id"), F.col("role"), configs)
     cells = header_cells(F.col("header_line"))
-    with_contract = chosen.select("object_key", "client_id", "role", "folder", required.alias("_req"), cells.alias("header_cells"))
-    with_contract = with_contract.where(F.col("_req").isNotNull())
+    with_required = chosen.select("object_key", "client_id", "role", "folder", required.alias("_req"), cells.alias("header_cells"))
+    with_required = with_required.where(F.col("_req").isNotNull())
     missing = F.filter(F.col("_req"), lambda c: ~F.array_contains(F.col("header_cells"), c))
-    return with_contract.select(
+    return with_required.select(
         "object_key",
         "client_id",
         "role",
