@@ -180,3 +180,16 @@ def test_report_plan_is_top_k_with_pushed_filter(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     assert "PushedFilters" in plan and "date" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["promo_order_feed", "show_sales_feed", "unit_sales_feed", "ad_performance_feed", "union_quarantine_job"],
+)
+def test_feed_plans_stay_jvm_side_without_pair_joins(spark, sf0001, name):
+    from feedworks.plans import feeds
+
+    plan = getattr(feeds, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan
+    assert "WholeStageCodegen" in plan or "AdaptiveSparkPlan" in plan
