@@ -32,8 +32,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     text parsing on one core. Inputs that already have enough splits (any large table)
     are returned unchanged, so they pay no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
