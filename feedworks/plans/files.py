@@ -17,6 +17,7 @@ from feedworks.operators import arrivals as ar
 from feedworks.operators import files as fl
 from feedworks.operators import ledger as lg
 from feedworks.sources.tables import Tables
+from feedworks.workspace import new_work_dir
 
 # The moment the lock report is taken for.
 LOCK_REPORT_AT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -102,7 +103,17 @@ def record_versions_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ledger rows that loading every ready batch appends (one run id per batch)."""
     ready = _ready_batches(Tables(spark, root))
     ready = ready.withColumn("run_id", run_id(F.col("client_id"), F.col("folder"), lg.fingerprint(F.col("client_id"), F.col("input_hashes"))))
-    return lg.record_versions(ready)
+    # The rows are appended to a ledger log (never rewritten) and read back from it.
+    path = f"{new_work_dir(spark, 'ledger')}/run_ledger"
+    lg.as_log_rows(lg.record_versions(ready)).write.mode("append").parquet(path)
+    log = spark.read.parquet(path)
+    return log.select(
+        "item_key", "status", "client_id", "file_type", "content_hash", "latest_hash", "source_object",
+        F.from_json("processed_with", "map<string,string>").alias("processed_with"),
+        F.from_json("input_hashes", "map<string,string>").alias("input_hashes"),
+        "run_id",
+        F.try_to_timestamp(F.col("updated_at")).alias("updated_at"),
+    )
 
 
 def batch_run_status(spark: SparkSession, root: str, configs=DEFAULT_CONFIGS) -> DataFrame:
