@@ -1,0 +1,158 @@
+"""Search for credentials in texts, also inside nested encodings.
+
+Every layer of a text is scanned. Lines with URL or Unicode escapes and base64 runs, compressed or not,
+are unwrapped into further layers until nothing new turns up; a layer that was seen before is not
+entered again. Each finding in a decoded layer is mapped to the part of the text that it came from.
+"""
+
+from __future__ import annotations
+
+import base64
+import binascii
+import re
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+KINDS = ("assign", "access", "hex")
+ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
+ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
+HEX = re.compile(r"[0-9a-f]{16,}")
+LEAST_ASSIGNED = 12
+
+_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+
+Span = tuple[int, str, int]
+
+
+@dataclass(frozen=True)
+class Layer:
+    """A decoded text, and for each of its characters the begin and end of its source in the original text."""
+
+    text: str
+    begins: list[int] | range
+    ends: list[int] | range
+
+    def part(self, begin: int, end: int) -> Layer:
+        return Layer(self.text[begin:end], self.begins[begin:end], self.ends[begin:end])
+
+
+def find(text: str) -> list[Span]:
+    """Begin, kind and end of the credentials that stand openly in text; of each kind, none overlap."""
+    found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
+    found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
+    found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
+    return in_order(found)
+
+
+def in_order(spans) -> list[Span]:
+    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
+
+
+def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str], width: int) -> Layer:
+    """The layer with each match decoded; width source characters make one character where that is even."""
+    parts, begins, ends, last = [], [], [], 0
+    for m in pattern.finditer(layer.text):
+        new = decode(m[0])
+        parts += [layer.text[last : m.start()], new]
+        begins += layer.begins[last : m.start()]
+        ends += layer.ends[last : m.start()]
+        if len(new) * width == len(m[0]):
+            begins += layer.begins[m.start() : m.end() : width]
+            ends += layer.ends[m.start() + width - 1 : m.end() : width]
+        else:
+            begins += [layer.begins[m.start()]] * len(new)
+            ends += [layer.ends[m.end() - 1]] * len(new)
+        last = m.end()
+    return Layer("".join(parts) + layer.text[last:], begins + list(layer.begins[last:]), ends + list(layer.ends[last:]))
+
+
+def _from_percent(run: str) -> str:
+    return bytes.fromhex(run.replace("%", "")).decode(errors="replace")
+
+
+def _from_escapes(run: str) -> str:
+    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", errors="replace")
+
+
+def _from_base64(run: str) -> str | None:
+    """The text in a base64 run, decompressed if it is gzip or zlib data; None if it holds no printable text."""
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        data = base64.b64decode(run + "=" * (-len(run) % 4))
+        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
+            with suppress(zlib.error):  # plain text can begin like a header
+                data = zlib.decompress(data, wbits=47)
+        text = data.decode()
+    except (binascii.Error, UnicodeDecodeError):
+        return None
+    return text if text.isprintable() or all(c.isprintable() or c.isspace() for c in text) else None
+
+
+def unwrap(layer: Layer) -> Iterator[Layer]:
+    """The layers right below this one."""
+    for sign, pattern, decode, width in (("%", _PERCENT, _from_percent, 3), ("\\u", _ESCAPE, _from_escapes, 6)):
+        end = -1
+        while (at := layer.text.find(sign, end + 1)) >= 0:
+            begin = layer.text.rfind("\n", 0, at) + 1
+            end = layer.text.find("\n", at)
+            end = len(layer.text) if end < 0 else end
+            if pattern.search(layer.text, at, end):
+                yield _replaced(layer.part(begin, end), pattern, decode, width)
+    for m in _BASE64.finditer(layer.text):
+        if text := _from_base64(m[0]):
+            yield Layer(text, [layer.begins[m.start()]] * len(text), [layer.ends[m.end() - 1]] * len(text))
+
+
+def find_all(text: str) -> tuple[list[Span], list[Span]]:
+    """What stands openly in text, and that together with what its decoded layers hold."""
+    base = find(text)
+    spans, seen = set(base), {text}
+    work = list(unwrap(Layer(text, range(len(text)), range(1, len(text) + 1))))
+    while work:
+        layer = work.pop()
+        if layer.text and layer.text not in seen:
+            seen.add(layer.text)
+            spans.update((layer.begins[a], kind, layer.ends[b - 1]) for a, kind, b in find(layer.text))
+            work += unwrap(layer)
+    return base, in_order(spans)
+
+
+def mask(text: str, spans: list[Span], sign: str) -> str:
+    """text with every stretch that spans cover replaced by sign."""
+    parts, last = [], 0
+    for begin, _, end in spans:
+        if begin >= last:
+            parts += [text[last:begin], sign]
+        last = max(last, end)
+    return "".join(parts) + text[last:]
+
+
+SPANS = "array<struct<kind: string, start: long, end: long>>"
+
+
+def scan(text: Column, sign: str = "[SECRET]") -> Column:
+    """Struct of base and spans (kind, start, end in code points) and masked, the text without them.
+
+    base has what stands openly in the text, spans also what is encoded in it. A missing text has no
+    findings and stays missing; masked is NULL as well where there is nothing to mask.
+    """
+
+    @F.pandas_udf(f"base {SPANS}, spans {SPANS}, masked string")
+    def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        listed = lambda spans: [{"kind": k, "start": a, "end": b} for a, k, b in spans]
+        for batch in batches:
+            rows = []
+            for value in batch.tolist():
+                base, spans = find_all(value or "")
+                rows.append((listed(base), listed(spans), mask(value, spans, sign) if spans else None))
+            yield pd.DataFrame(rows, columns=["base", "spans", "masked"])
+
+    return scanned(text)
