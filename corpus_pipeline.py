@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm import language_id, line_dedup, near_duplicates, packing, queries, secrets
+from feedworks.llm import language_id, line_dedup, near_duplicates, packing, queries, secret_scan
 from feedworks.llm.storage import saved
 
 
@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts a placeholder in the place of credentials."""
-    found = docs.select(F.struct("*").alias("doc"), secrets.scan(F.col("text"))["masked"].alias("masked"))
+    found = docs.select(F.struct("*").alias("doc"), secret_scan.scan(F.col("text"))["masked"].alias("masked"))
     return found.select(F.col("doc").withField("text", F.coalesce("masked", "doc.text")).alias("doc")).select("doc.*")
 
 

@@ -36,15 +36,19 @@ def components(links: DataFrame) -> DataFrame:
     Each turn points the larger neighbours of every node at its smallest neighbour, and then its smaller
     ones, until every node points at its root; the turns grow with the logarithm of the longest chain.
     """
-    ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state, now = None, saved(ordered, "links")
-    while True:
-        before, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
+    now = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    while not _points_at_roots(now):
         both = now.union(now.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = saved(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")), "links")
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         now = saved(smaller.union(lowest).distinct(), "links")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
+
+
+def _points_at_roots(links: DataFrame) -> bool:
+    """Whether every node has one link at most, to a node that has none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    counts = ends.groupBy("node").agg(F.sum("up").alias("links"), F.min("up").alias("least"))
+    return counts.where("links > 1 or (links > 0 and least = 0)").isEmpty()

@@ -76,7 +76,8 @@ def describe(batch: list[str | None]) -> pd.DataFrame:
             rows.append((len(values), int(identity.view(np.int64)), low.view(np.int32), low.astype(np.uint8).tobytes()))
         else:
             rows.append((0, None, None, None))
-    return pd.DataFrame(rows, columns=["n_shingles", "set_id", "minwise", "sketch"]).astype({"set_id": "Int64"})
+    found = pd.DataFrame(rows, columns=["n_shingles", "set_id", "minwise", "sketch"], dtype=object)
+    return found.assign(n_shingles=found["n_shingles"].astype("int64"), set_id=pd.array(found["set_id"].tolist(), dtype="Int64"))
 
 
 def _roots() -> list[tuple[int, int]]:

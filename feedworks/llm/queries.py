@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm import byte_bpe, language_id, line_dedup, near_duplicates, packing, secrets, token_counts, toxicity
+from feedworks.llm import (
+    byte_bpe,
+    embedding_duplicates,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    neighbours,
+    packing,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
 
 WORD_MODEL = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -85,12 +96,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts by kind, and where they are."""
-    found = _table(spark, root, "documents").select("doc_id", secrets.scan(F.col("text")).alias("found"))
+    found = _table(spark, root, "documents").select("doc_id", secret_scan.scan(F.col("text")).alias("found"))
     count = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in secrets.KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS),
         F.sha2(listed("found.base").cast("binary"), 256).alias("base_sha256"),
         listed("found.spans").alias("spans"),
     )
@@ -99,3 +110,13 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-duplicates of every document."""
     return near_duplicates.group_duplicates(_table(spark, root, "documents"), "doc_id", "text")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.search(_table(spark, root, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of nearly equal embeddings within each label, and how many links each has."""
+    return embedding_duplicates.group_vectors(_table(spark, root, "embeddings"), "vec_id", "embedding", "label")
