@@ -118,7 +118,7 @@ def loose_links(sets: DataFrame) -> DataFrame:
     nodes = sets.select("set_id", F.explode(F.array(*keys)).alias("node"))
     found = []
     for level in range(DEPTH):
-        nodes = saved(nodes.distinct(), "nodes")
+        nodes = saved(nodes, "nodes")
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("first")).where("size > 1")
         sized = saved(nodes.join(sizes, "node"), "members")
         leaves = sized.where(F.col("size") <= LEAF).join(sets.select("set_id", "sketch"), "set_id")
