@@ -146,25 +146,3 @@ def required_roles_col(client: Column, configs=DEFAULT_CONFIGS) -> Column:
     return per_client(
         client, {c.client_id: str_array(c.required_roles) for c in configs}, str_array([])
     )
-
-
-def roles_table(spark: SparkSession, configs=DEFAULT_CONFIGS) -> DataFrame:
-    """One row per (client, role) with its position, required flag and required columns."""
-    rows = []
-    for c in configs:
-        for i, role in enumerate(c.roles):
-            rows.append(
-                (
-                    c.client_id,
-                    role,
-                    i,
-                    role in c.required_roles,
-                    list(c.required_columns.get(role, ())) or None,
-                    c.load_strategy,
-                )
-            )
-    schema = (
-        "client_id string, role string, role_index int, required boolean, "
-        "required_columns array<string>, load_strategy string"
-    )
-    return spark.createDataFrame(rows, schema)

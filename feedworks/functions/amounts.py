@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import blank_to_null
 
-# Characters stripped before parsing: the four currency signs and ASCII white space.
-CURRENCY_AND_SPACE = r"[₹$€£\s]"
 CURRENCY_AND_SPACE_CHARS = "₹$€£ \t\n\x0b\f\r"
 DECIMAL_COMMA = r"^-?\d+,\d+$"
 NOT_NUMERIC = r"[^0-9.\-]"

@@ -34,7 +34,7 @@ def format_regex(fmt: str) -> str:
     out = fmt
     for token, rx in _FIELD_REGEX.items():
         out = out.replace(token, rx)
-    return "^" + out + "$"
+    return "^" + out + r"\z"
 
 
 def parse_date(col: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
@@ -51,7 +51,7 @@ def parse_date(col: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Co
 
 
 # Shape shared by the nine default formats: a 10-character date, optionally a time.
-_DEFAULT_SHAPE = r"^(\d{4}[-/]\d{2}[-/]\d{2}|\d{2}[-/]\d{2}[-/]\d{4})( \d{2}:\d{2}:\d{2})?$"
+_DEFAULT_SHAPE = r"^(\d{4}[-/]\d{2}[-/]\d{2}|\d{2}[-/]\d{2}[-/]\d{4})( \d{2}:\d{2}:\d{2})?\z"
 
 
 def _parse_default_formats(text: Column) -> Column:

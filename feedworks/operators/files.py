@@ -184,10 +184,3 @@ def runnable_batches(listing: DataFrame, configs=DEFAULT_CONFIGS) -> DataFrame:
         .join(empty, "folder", "left")
         .select("client_id", "folder", "ready", "missing_roles", "input_files", "input_hashes", status.alias("status"))
     )
-
-
-def files_for_role(chosen: DataFrame, client: str, role: str) -> DataFrame:
-    """Chosen files of one client role: folder, object key and file hash."""
-    return chosen.where((F.col("client_id") == client) & (F.col("role") == role)).select(
-        "folder", F.col("object_key").alias(f"{role}_key"), F.col("file_hash").alias(f"{role}_hash")
-    )

@@ -18,7 +18,6 @@ ALPHA_INVALID = "ALPHA_CODE_OR_DATA_INVALID"
 BETA_NO_LOOKUP = "BETA_SHOWS_AND_CODES_NO_MATCH"
 BETA_NO_CRM = "BETA_SALESFORCE_NO_MATCH"
 BETA_NO_SEGMENT = "BETA_NO_ACTIVE_SEGMENT_FOR_ORDER_SPLIT"
-BETA_INVALID = "BETA_INVALID_DATA"
 GAMMA_NO_CRM = "GAMMA_SALESFORCE_NO_MATCH"
 GAMMA_INVALID = "GAMMA_INVALID_DATE_OR_REVENUE"
 AD_NO_DATE = "ADSCRIBE_MISSING_CANONICAL_DATE"
@@ -67,7 +66,3 @@ def union_quarantine(*frames: DataFrame) -> DataFrame:
     if not frames:
         raise ValueError("union_quarantine needs at least one frame (use empty_quarantine)")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def empty_quarantine(spark) -> DataFrame:
-    return spark.createDataFrame([], QUARANTINE_SCHEMA)

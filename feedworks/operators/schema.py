@@ -70,8 +70,3 @@ def conform_schema(
         else:
             cols.append(F.lit(None).cast(typ).alias(name))
     return df.select(*cols)
-
-
-def empty_like(df: DataFrame, schema: StructType) -> DataFrame:
-    """An empty frame with the given schema on the same session."""
-    return df.sparkSession.createDataFrame([], schema)

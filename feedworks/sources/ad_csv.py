@@ -4,8 +4,8 @@ Each file carries its own header, and the header decides which column holds each
 lines are parsed with column expressions: a line is split into cells (a cell that starts
 with a double quote runs to its closing quote, may hold commas, and ``""`` inside it is one
 quote), data lines are joined to their file's header line, and the canonical fields are
-looked up by header name. Everything stays a built-in expression, so the parse runs inside
-whole-stage code generation and scales with the number of lines, not files.
+looked up by header name. Only lines that hold a quote go through a regular expression; the rest
+are split at their commas.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from feedworks.functions.dates import parse_date
 
 # One CSV cell after a leading comma: a quoted cell (with doubled quotes inside) or a bare one.
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# The runs between quotes are possessive, so a long cell does not take a stack frame per character.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # Header aliases for each canonical field, tried in this order, compared lower-cased.
 REVENUE_ALIASES = ("revenue", "sales", "earnings")
@@ -36,7 +37,8 @@ def split_cells(line: Column) -> Column:
         inner = F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
         return F.nullif(F.when(quoted, inner).otherwise(x), F.lit(""))
 
-    return F.transform(raw, clean)
+    plain = F.transform(F.split(line, ","), lambda x: F.nullif(x, F.lit("")))
+    return F.when(F.contains(line, F.lit('"')), F.transform(raw, clean)).otherwise(plain)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

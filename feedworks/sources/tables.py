@@ -25,23 +25,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that is narrower than the cluster before row-heavy parsing.
-
-    A small table stored as one row group is scanned by one task, which would leave the
-    text parsing on one core. Inputs that already have enough splits (any large table)
-    are returned unchanged, so they pay no extra shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
-
-
 class Tables:
     """Lazy accessor: ``Tables(spark, root).promo_orders`` is a DataFrame over that table."""
 
@@ -53,7 +36,7 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         df = read_table(self.spark, self.root, name)
-        return spread(df) if name in FEED_TABLES else df
+        return df
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)

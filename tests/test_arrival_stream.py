@@ -79,3 +79,44 @@ def test_stream_restart_gives_same_rows(spark, sf0001, scratch):
     first = sorted(map(tuple, arrival_ingest_stream(spark, sf0001, work=work).drop("loaded_at").collect()), key=repr)
     second = sorted(map(tuple, arrival_ingest_stream(spark, sf0001, work=work).drop("loaded_at").collect()), key=repr)
     assert first == second and len(first) > 0
+
+
+def test_files_that_land_after_a_restart_are_loaded(spark, sf0001, scratch):
+    """Half of the files and events land before the first run, the others, partner files among them, before the second."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from feedworks.streaming.ingest import arrival_ingest_stream
+
+    root = f"{scratch}/landing"
+    os.makedirs(root)
+    for name in os.listdir(sf0001):
+        if name not in ("object_listing.parquet", "object_events.parquet"):
+            os.symlink(f"{sf0001}/{name}", f"{root}/{name}")
+    events, listing = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("object_events", "object_listing"))
+    cut = events.agg(F.percentile_approx("event_time", 0.5)).first()[0]
+    late = events.where(F.col("event_time") > cut).select(F.url_decode("object_key").alias("object_key")).distinct()
+    early = events.join(late, F.url_decode(events["object_key"]) == late["object_key"], "left_anti")
+    rest = events.join(late, F.url_decode(events["object_key"]) == late["object_key"], "left_semi")
+    for part, files in ((early, listing.join(late, "object_key", "left_anti")), (rest, listing.join(late, "object_key", "left_semi"))):
+        files.coalesce(1).write.mode("append").parquet(f"{root}/object_listing.parquet")
+        part.coalesce(1).write.mode("append").parquet(f"{root}/object_events.parquet")
+        facts = arrival_ingest_stream(spark, root, work=f"{scratch}/twice")
+    whole = arrival_ingest_stream(spark, sf0001, work=f"{scratch}/once")
+    columns = ["date", "client_id", "discount_code", "show_name", "revenue", "orders", "source_file"]
+    assert sorted(map(str, facts.select(columns).collect())) == sorted(map(str, whole.select(columns).collect()))
+
+
+def test_long_quoted_cells_and_line_breaks(spark):
+    from pyspark.sql import functions as F
+
+    from feedworks.functions.dates import parse_date
+    from feedworks.sources.ad_csv import split_cells
+
+    lines = [("a," + '"' + "x," * 50_000 + '"' + ",b",), ('1,"say ""hi"", you",,2',), ("1,,2",)]
+    cells = [r[0] for r in spark.createDataFrame(lines, "line string").select(split_cells(F.col("line"))).collect()]
+    assert [len(c) for c in cells] == [3, 4, 3] and len(cells[0][1]) == 100_000
+    assert cells[1:] == [["1", 'say "hi", you', None, "2"], ["1", None, "2"]]
+    dates = spark.createDataFrame([("2024-03-15",), ("2024-03-15\n",)], "d string").select(parse_date("d")).collect()
+    assert [r[0] is None for r in dates] == [False, True]
