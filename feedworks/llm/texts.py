@@ -15,7 +15,7 @@ import numpy as np
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 #: Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
