@@ -64,5 +64,5 @@ def union_quarantine(*frames: DataFrame) -> DataFrame:
     """All rejects by column name, duplicates kept; a typed empty frame when given none."""
     frames = [f.select(*QUARANTINE_COLUMNS) for f in frames if f is not None]
     if not frames:
-        raise ValueError("union_quarantine needs at least one frame (use empty_quarantine)")
+        raise ValueError("union_quarantine needs at least one frame")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
