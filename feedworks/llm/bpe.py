@@ -178,7 +178,7 @@ class WordMemory:
     one after the other and where each word's values begin (with the end).
     """
 
-    def __init__(self, work: Callable[..., tuple[np.ndarray, np.ndarray]], keep: int = 1_000_000):
+    def __init__(self, work: Callable[..., tuple[np.ndarray, np.ndarray]], keep: int = 500_000):
         self.work, self.keep = work, keep
         self._forget()
 

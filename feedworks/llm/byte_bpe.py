@@ -60,9 +60,8 @@ def encode(text: Column, lines: bytes) -> Column:
     """
 
     @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(list(encode_texts(batch.tolist(), lines)), dtype=object)
+    def encoded(batch: pd.Series) -> pd.Series:
+        return pd.Series(list(encode_texts(batch.tolist(), lines)), dtype=object)
 
     return encoded(text)
 
@@ -71,12 +70,9 @@ def decode(ids: Column, lines: bytes) -> Column:
     """Binary column of the bytes that the ids stand for; NULL gives no bytes. An unknown id is an error."""
 
     @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoded(batch: pd.Series) -> pd.Series:
         data, starts = _pieces(lines)
-        for batch in batches:
-            yield pd.Series(
-                [texts.spread(data, starts, np.frombuffer(x or b"", "<u4").astype(np.int64))[0].tobytes() for x in batch],
-                dtype=object,
-            )
+        picks = (np.frombuffer(x or b"", "<u4").astype(np.int64) for x in batch)
+        return pd.Series([texts.spread(data, starts, x)[0].tobytes() for x in picks], dtype=object)
 
     return decoded(ids)

@@ -58,12 +58,13 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def byte_token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level token ids of every document and the bytes that they decode to, as digests."""
     ranks = vocabulary(BYTE_RANKS)
-    encoded = _table(spark, root, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    # Both steps stand in one select, so that one Python worker of a task runs them.
+    ids = byte_bpe.encode(F.col("text"), ranks)
+    return _table(spark, root, "documents").select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 
 
