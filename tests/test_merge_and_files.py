@@ -193,3 +193,53 @@ def test_feed_plans_stay_jvm_side_without_pair_joins(spark, sf0001, name):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert "WholeStageCodegen" in plan or "AdaptiveSparkPlan" in plan
+
+
+def test_interrupted_commit_is_finished_by_the_next_load(spark, scratch, monkeypatch):
+    """The first load stops after it has removed the partition that it was to replace."""
+    path, staging = f"{scratch}/gold", f"{scratch}/staging"
+    gold.write_gold(facts(spark, TARGET), path)
+    write = gold.write_gold
+
+    def stops(rows, to):
+        write(rows.limit(0).unionByName(facts(spark, [(D1, "half", None, 0.0)])), to)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(gold, "write_gold", stops)
+    batch = facts(spark, [(D1, "x", None, 11.0)]).drop("loaded_at")
+    with pytest.raises(RuntimeError):
+        gold.load_batch(spark, path, batch, "upsert", staging)
+    assert len(keyset(gold.read_gold(spark, path))) == 2
+    monkeypatch.setattr(gold, "write_gold", write)
+    gold.load_batch(spark, path, facts(spark, [(D1, "x", None, 12.0)]).drop("loaded_at"), "upsert", staging)
+    assert keyset(gold.read_gold(spark, path)) == sorted([(D1, "x", None, 12.0), B, C], key=lambda r: (r[0], r[1]))
+
+
+@pytest.mark.parametrize("name", ["upsert_facts", "replace_dates"])
+def test_merges_write_only_touched_partitions(spark, sf0001, scratch, name):
+    from feedworks.plans import merge
+    from feedworks.sources.tables import Tables
+
+    merged = getattr(merge, name)(spark, sf0001, work=scratch)
+    t = Tables(spark, sf0001)
+    ads = F.col("client_id") == "adscribe"
+    mine = ads if name == "replace_dates" else ~ads
+    batch = mg.latest_run_rows(t.fact_batches.where(mine), per="client_id")
+    parts = lambda df: {tuple(r) for r in df.select("client_id", "date").distinct().collect()}
+    assert parts(gold.read_gold(spark, f"{scratch}/gold")) == parts(batch)
+    expected = getattr(mg, name)(t.fact_current.where(mine), batch)
+    rows = lambda df: sorted(map(str, df.drop("loaded_at").collect()))
+    assert rows(merged) == rows(expected)
+
+
+def test_newest_run_loads_with_a_status(spark, sf0001):
+    from feedworks.plans import merge
+    from feedworks.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    newest = mg.latest_run_rows(t.fact_batches, per=None)
+    loaded = merge.load_run(spark, sf0001)
+    run = newest.first().run_id
+    assert loaded.where(F.col("run_id") == run).count() >= newest.count() > 0
+    status = merge.load_status(spark, sf0001).first()
+    assert (status.client_id, status.status, status.table_rows) == (newest.first().client_id, "loaded", loaded.count())
