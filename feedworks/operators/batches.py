@@ -14,7 +14,7 @@ from feedworks.config import DEFAULT_CONFIGS, config_map
 from feedworks.functions.runids import run_id
 from feedworks.operators.files import chosen_files
 
-# Role whose file carries the rows of each feed (its key and hash name the run).
+# Role whose file carries the rows of each feed transform (its key and hash name the run).
 DATA_ROLE = {"alpha": "orders", "beta": "sales", "gamma": "sales", "adscribe": "adscribe"}
 
 
@@ -39,7 +39,7 @@ def client_batches(listing: DataFrame, client: str, configs=DEFAULT_CONFIGS, run
     batches = per_folder.select("folder", *cols)
     for r in cfg.required_roles:
         batches = batches.where(F.col(f"{r}_key").isNotNull())
-    data = DATA_ROLE.get(client, cfg.required_roles[0])
+    data = DATA_ROLE.get(cfg.transform_name, cfg.required_roles[0])
     batches = batches.withColumn("run_id", run_id(F.lit(client), F.col(f"{data}_key"), F.col(f"{data}_hash")))
     if runnable is not None:
         batches = batches.join(runnable.select("folder"), "folder", "left_semi")

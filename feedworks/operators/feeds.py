@@ -142,7 +142,7 @@ def tag_orders(orders: DataFrame, codes: DataFrame, fallback_codes: DataFrame |
     )
 
 
-def promo_orders(orders: DataFrame, codes: DataFrame, fallback_codes: DataFrame | None = None) -> FeedResult:
+def promo_orders(orders: DataFrame, codes: DataFrame, fallback_codes: DataFrame | None = None, client: str = "alpha") -> FeedResult:
     """Alpha: daily orders (one per valid row) and revenue per approved code."""
     t = tag_orders(orders, codes, fallback_codes)
     valid = t.where(F.col("reason").isNull())
@@ -152,12 +152,12 @@ def promo_orders(orders: DataFrame, codes: DataFrame, fallback_codes: DataFrame
     )
     facts = conform_schema(
         daily.withColumn("revenue_per_order", revenue_per_order()),
-        client_id="alpha",
+        client_id=client,
         source_file=F.col("src_key"),
     )
     rejected = t.where(F.col("reason").isNotNull())
-    quarantine = to_quarantine(rejected, "alpha", F.col("src_key"), F.col("run_id"), payload_json(ORDER_CELLS))
-    return FeedResult("alpha", t, facts, quarantine)
+    quarantine = to_quarantine(rejected, client, F.col("src_key"), F.col("run_id"), payload_json(ORDER_CELLS))
+    return FeedResult(client, t, facts, quarantine)
 
 
 # ---------------------------------------------------------------- beta
@@ -265,6 +265,7 @@ def show_sales(
     crm: DataFrame | None = None,
     fallback_lookup: DataFrame | None = None,
     fallback_crm: DataFrame | None = None,
+    client: str = "beta",
 ) -> FeedResult:
     """Beta: show sales attributed to codes, gated by the optional CRM list, orders split by segment."""
     t = tag_show_sales(sales, lookup, crm, fallback_lookup, fallback_crm)
@@ -280,12 +281,12 @@ def show_sales(
     )
     facts = conform_schema(
         daily.withColumn("revenue_per_order", revenue_per_order()),
-        client_id="beta",
+        client_id=client,
         source_file=F.col("src_key"),
     )
     rejected = _expand(t.where(F.col("_status") == REJECTED))
-    quarantine = to_quarantine(rejected, "beta", F.col("src_key"), F.col("run_id"), payload_json(SHOW_SALE_CELLS))
-    return FeedResult("beta", t, facts, quarantine)
+    quarantine = to_quarantine(rejected, client, F.col("src_key"), F.col("run_id"), payload_json(SHOW_SALE_CELLS))
+    return FeedResult(client, t, facts, quarantine)
 
 
 # ---------------------------------------------------------------- gamma
@@ -344,14 +345,14 @@ def unit_daily(valid: DataFrame) -> DataFrame:
     return daily.withColumn("revenue_per_order", revenue_per_order())
 
 
-def unit_sales(sales: DataFrame, crm: DataFrame | None = None, fallback_crm: DataFrame | None = None) -> FeedResult:
+def unit_sales(sales: DataFrame, crm: DataFrame | None = None, fallback_crm: DataFrame | None = None, client: str = "gamma") -> FeedResult:
     """Gamma: daily units and revenue per code, optionally checked against the CRM id list."""
     t = tag_unit_sales(sales, crm, fallback_crm=fallback_crm)
     daily = unit_daily(t.where(F.col("_status") == LOADED))
-    facts = conform_schema(daily, client_id="gamma", source_file=F.col("src_key"))
+    facts = conform_schema(daily, client_id=client, source_file=F.col("src_key"))
     rejected = _expand(t.where(F.col("_status") == REJECTED))
-    quarantine = to_quarantine(rejected, "gamma", F.col("src_key"), F.col("run_id"), payload_json(UNIT_SALE_CELLS))
-    return FeedResult("gamma", t, facts, quarantine)
+    quarantine = to_quarantine(rejected, client, F.col("src_key"), F.col("run_id"), payload_json(UNIT_SALE_CELLS))
+    return FeedResult(client, t, facts, quarantine)
 
 
 # ---------------------------------------------------------------- adscribe
@@ -384,14 +385,14 @@ def ad_daily(valid: DataFrame) -> DataFrame:
     )
 
 
-def ad_performance(lines: DataFrame) -> FeedResult:
+def ad_performance(lines: DataFrame, client: str = "adscribe") -> FeedResult:
     """Adscribe: daily revenue, orders, impressions and ratios from files whose headers vary."""
     t = tag_ad_rows(lines)
     daily = ad_daily(t.where(F.col("_status") == LOADED))
     daily = daily.select("*", *ad_ratio_columns(F.col("revenue"), F.col("orders"), F.col("impressions")))
-    facts = conform_schema(daily, client_id="adscribe", source_file=F.col("src_key"))
+    facts = conform_schema(daily, client_id=client, source_file=F.col("src_key"))
     rejected = t.where(F.col("_status") == REJECTED)
     quarantine = to_quarantine(
-        rejected, "adscribe", F.col("src_key"), F.col("run_id"), cells_json(F.col("header"), F.col("cells"))
+        rejected, client, F.col("src_key"), F.col("run_id"), cells_json(F.col("header"), F.col("cells"))
     )
-    return FeedResult("adscribe", t, facts, quarantine)
+    return FeedResult(client, t, facts, quarantine)

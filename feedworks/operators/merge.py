@@ -60,29 +60,29 @@ def latest_run_rows(batches: DataFrame, per: str | None = "client_id") -> DataFr
     return batches.join(best, group + ["run_id"], "left_semi")
 
 
-def replay_runs(current: DataFrame, batches: DataFrame, ad_client: str = AD_CLIENT, loaded_at: Column | None = None) -> DataFrame:
+def replay_runs(current: DataFrame, batches: DataFrame, date_clients=(AD_CLIENT,), loaded_at: Column | None = None) -> DataFrame:
     """Final gold state after applying every run in (landed_at, run_id) order.
 
     Upload runs: per merge key, rows come from the last run containing the key, else from
-    ``current``. Ad runs: per date, rows come from the last ad run with that date, else
-    from ``current``. Both are a max-aggregate per key and a join back: no driver loop.
+    ``current``. Runs of ``date_clients``: per client and date, rows come from the last run
+    with that date, else from ``current``. Both are a max-aggregate per key and a join back: no driver loop.
     """
     order = F.struct(F.col("landed_at"), F.col("run_id"))
     runs = batches.groupBy("run_id").agg(F.max("landed_at").alias("landed_at"))
     b = batches.drop("landed_at").join(runs, "run_id").withColumn("_order", order)
-    is_ad = F.col("client_id") == ad_client
+    by_date = F.coalesce(F.col("client_id").isin(*date_clients), F.lit(False))
 
-    up = b.where(~is_ad).select("*", *key_columns())
+    up = b.where(~by_date).select("*", *key_columns())
     kcols = [f"_k_{k}" for k in UPSERT_KEYS]
     last_up = up.groupBy(*kcols).agg(F.max("_order").alias("_order"))
     up_rows = up.join(last_up, kcols + ["_order"], "left_semi")
-    cur_up = current.where(~F.col("client_id").eqNullSafe(F.lit(ad_client))).select("*", *key_columns())
+    cur_up = current.where(~by_date).select("*", *key_columns())
     cur_up = cur_up.join(last_up.select(*kcols), kcols, "left_anti")
 
-    ad = b.where(is_ad)
-    last_ad = ad.groupBy("date").agg(F.max("_order").alias("_order"))
-    ad_rows = ad.join(last_ad, ["date", "_order"], "left_semi")
-    cur_ad = current.where(F.col("client_id").eqNullSafe(F.lit(ad_client))).join(last_ad.select("date"), "date", "left_anti")
+    ad = b.where(by_date)
+    last_ad = ad.groupBy("client_id", "date").agg(F.max("_order").alias("_order"))
+    ad_rows = ad.join(last_ad, ["client_id", "date", "_order"], "left_semi")
+    cur_ad = current.where(by_date).join(last_ad, ["client_id", "date"], "left_anti")
 
     added = up_rows.unionByName(ad_rows, allowMissingColumns=True)
     return (

@@ -25,35 +25,35 @@ from feedworks.sources.tables import Tables
 # ------------------------------------------------------------ batch feed jobs
 
 
-def alpha_feed(t: Tables, runnable: DataFrame | None = None, configs=DEFAULT_CONFIGS) -> fx.FeedResult:
-    batches = client_batches(t.object_listing, "alpha", configs, runnable)
+def alpha_feed(t: Tables, runnable: DataFrame | None = None, configs=DEFAULT_CONFIGS, client: str = "alpha") -> fx.FeedResult:
+    batches = client_batches(t.object_listing, client, configs, runnable)
     orders = rows_of_role(t.promo_orders, batches, "orders", with_run=True)
     codes = rows_of_role(t.promo_codes, batches, "codes")
-    return fx.promo_orders(orders, codes)
+    return fx.promo_orders(orders, codes, client=client)
 
 
-def beta_feed(t: Tables, runnable: DataFrame | None = None, configs=DEFAULT_CONFIGS) -> fx.FeedResult:
-    batches = client_batches(t.object_listing, "beta", configs, runnable)
+def beta_feed(t: Tables, runnable: DataFrame | None = None, configs=DEFAULT_CONFIGS, client: str = "beta") -> fx.FeedResult:
+    batches = client_batches(t.object_listing, client, configs, runnable)
     sales = rows_of_role(t.show_sale_rows, batches, "sales", with_run=True)
     lookup = rows_of_role(t.show_code_map, batches, "shows_and_codes")
-    crm = rows_of_role(t.crm_refs.where(F.col("client_id") == "beta"), batches, "salesforce")
-    return fx.show_sales(sales, lookup, crm)
+    crm = rows_of_role(t.crm_refs.where(F.col("client_id") == client), batches, "salesforce")
+    return fx.show_sales(sales, lookup, crm, client=client)
 
 
-def gamma_feed(t: Tables, runnable: DataFrame | None = None, configs=DEFAULT_CONFIGS) -> fx.FeedResult:
-    batches = client_batches(t.object_listing, "gamma", configs, runnable)
+def gamma_feed(t: Tables, runnable: DataFrame | None = None, configs=DEFAULT_CONFIGS, client: str = "gamma") -> fx.FeedResult:
+    batches = client_batches(t.object_listing, client, configs, runnable)
     sales = rows_of_role(t.unit_sale_rows, batches, "sales", with_run=True)
-    crm = rows_of_role(t.crm_refs.where(F.col("client_id") == "gamma"), batches, "salesforce")
-    return fx.unit_sales(sales, crm)
+    crm = rows_of_role(t.crm_refs.where(F.col("client_id") == client), batches, "salesforce")
+    return fx.unit_sales(sales, crm, client=client)
 
 
-def adscribe_feed(t: Tables, runnable: DataFrame | None = None, configs=DEFAULT_CONFIGS) -> fx.FeedResult:
-    batches = client_batches(t.object_listing, "adscribe", configs, runnable)
+def adscribe_feed(t: Tables, runnable: DataFrame | None = None, configs=DEFAULT_CONFIGS, client: str = "adscribe") -> fx.FeedResult:
+    batches = client_batches(t.object_listing, client, configs, runnable)
     lines = rows_of_role(t.ad_report_lines, batches, "adscribe", with_run=True)
-    return fx.ad_performance(lines)
+    return fx.ad_performance(lines, client)
 
 
-# Named feed transforms: a client's config names one (by default its client id).
+# Named feed transforms: a client's config names one (by default its client id), and any client may use any.
 TRANSFORMS = {
     "alpha": alpha_feed,
     "beta": beta_feed,
