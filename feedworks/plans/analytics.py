@@ -29,19 +29,26 @@ def approx_daily_distinct_codes(spark: SparkSession, root: str, lg_k: int = HLL_
 
 
 def daily_revenue_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
-    """Daily revenue forecast per client for the next ``horizon_days`` days.
+    """Daily revenue forecast per client for the next ``horizon_days`` days."""
+    return forecast_revenue(Tables(spark, root).fact_current, horizon_days)
+
+
+def forecast_revenue(facts: DataFrame, horizon_days: int) -> DataFrame:
+    """Forecast of each client's daily revenue after its last day in facts.
 
     Model per client: a least-squares linear trend over the daily revenue series, times a
-    day-of-week factor (mean revenue of that weekday over the overall mean). The interval
+    day-of-week factor (mean revenue of that weekday over the overall mean). Days without sales
+    count as days of revenue 0, and no forecast is below 0. The interval
     is the forecast plus or minus 1.96 standard deviations of the in-sample residuals.
     Everything is grouped aggregates over the daily series, so the work scales with the
     fact table and each client's model is a few numbers.
     """
-    facts = Tables(spark, root).fact_current.where(F.col("revenue").isNotNull())
-    daily = facts.groupBy("client_id", "date").agg(F.sum("revenue").alias("revenue"))
+    sold = facts.where(F.col("revenue").isNotNull() & F.col("date").isNotNull())
+    daily = sold.groupBy("client_id", "date").agg(F.sum("revenue").alias("revenue"))
     first = daily.groupBy("client_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    series = daily.join(first, "client_id").withColumn("t", F.datediff("date", "first_date").cast("double"))
-    series = series.withColumn("dow", F.dayofweek("date"))
+    days = first.select("*", F.explode(F.sequence("first_date", "last_date")).alias("date"))
+    series = days.join(daily, ["client_id", "date"], "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    series = series.withColumn("t", F.datediff("date", "first_date").cast("double")).withColumn("dow", F.dayofweek("date"))
 
     trend = series.groupBy("client_id").agg(
         F.regr_slope("revenue", "t").alias("slope"),
@@ -55,7 +62,7 @@ def daily_revenue_forecast(spark: SparkSession, root: str, horizon_days: int = 2
     def fitted(df: DataFrame) -> DataFrame:
         base = F.coalesce(F.col("intercept"), F.col("mean_revenue")) + F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("t")
         factor = F.when(F.col("mean_revenue") != 0, F.coalesce(F.col("dow_mean"), F.col("mean_revenue")) / F.col("mean_revenue")).otherwise(F.lit(1.0))
-        return df.withColumn("fit", base * factor)
+        return df.withColumn("fit", F.greatest(base * factor, F.lit(0.0)))
 
     in_sample = fitted(series.join(model.drop("first_date", "last_date"), "client_id").join(weekday, ["client_id", "dow"], "left"))
     spread = in_sample.groupBy("client_id").agg(F.stddev_samp(F.col("revenue") - F.col("fit")).alias("resid_sd"))
@@ -74,7 +81,7 @@ def daily_revenue_forecast(spark: SparkSession, root: str, horizon_days: int = 2
         "forecast_date",
         F.datediff("forecast_date", "last_date").alias("horizon_day"),
         F.col("fit").alias("revenue_forecast"),
-        (F.col("fit") - 1.96 * sd).alias("revenue_low"),
+        F.greatest(F.col("fit") - 1.96 * sd, F.lit(0.0)).alias("revenue_low"),
         (F.col("fit") + 1.96 * sd).alias("revenue_high"),
         "days_observed",
     )

@@ -46,13 +46,14 @@ def land_csv(rows: DataFrame, path: str) -> None:
     """Write the window's rows as one header CSV dataset at ``path``.
 
     The dataset is a folder of part files written in parallel (one logical CSV); funnelling
-    the rows through one task to produce a single physical file would not scale.
+    the rows through one task to produce a single physical file would not scale. Rows of files
+    without a revenue column get revenue 0, which is how such files are read.
     """
     out = rows.select(
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         F.col("code_cell").alias("code"),
         F.col("show_cell").alias("show"),
-        F.col("revenue_cell").alias("revenue"),
+        F.when(F.col("has_revenue_column"), F.col("revenue_cell")).otherwise("0").alias("revenue"),
         F.col("orders_cell").alias("orders"),
         F.col("impressions_cell").alias("impressions"),
     )

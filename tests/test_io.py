@@ -54,3 +54,50 @@ def test_snapshot_and_curated_rewrite_only_their_runs(spark, sf0001, scratch):
     tables = silver.register_curated(spark, cur, "curated_test")
     counts = silver.curated_row_counts(spark, tables).agg(F.sum("row_count")).first()[0]
     assert counts == batches.count()
+
+
+def test_landed_csv_files_feed_the_jobs(spark, scratch):
+    """The same rows, as files and as tables, give the same facts."""
+    from feedworks.operators import feeds as fx
+
+    orders = [("1", "SAVE10", "2024-03-15", "$1,200.00"), ("2", " save10 ", "15/03/2024", "5"), ("3", "other", "2024-03-15", "7")]
+    folder = Path(scratch) / "raw/alpha/b 1+2"
+    folder.mkdir(parents=True)
+    (folder / "orders.csv").write_text("Order_ID,code,order_date,subtotal_price\n" + "".join('{},"{}",{},"{}"\n'.format(*r) for r in orders))
+    (folder / "codes.csv").write_text("﻿Promo Code\nSave10\n")
+    read = [read_feed(spark, f"{folder}/{name}.csv", scratch) for name in ("orders", "codes")]
+    tables = [
+        spark.createDataFrame(orders, "order_id string, code string, order_date string, subtotal_price string"),
+        spark.createDataFrame([("Save10",)], "promo_code string"),
+    ]
+    tables = [t.withColumn("src_key", F.lit(f"raw/alpha/b 1+2/{name}.csv")) for t, name in zip(tables, ("orders", "codes"))]
+    assert [str(r) for r in fx.promo_orders(*read).facts.collect()] == [str(r) for r in fx.promo_orders(*tables).facts.collect()]
+    assert fx.promo_orders(*read).facts.count() == 1
+
+
+def test_landed_ad_window_reads_back_as_the_same_measures(spark, scratch):
+    from feedworks.operators import feeds as fx
+    from feedworks.sinks.landing import land_csv
+    from feedworks.sources.ad_csv import parse_ad_lines
+
+    lines = [("raw/a.csv", 1, "date,code,orders"), ("raw/a.csv", 2, "2024-03-26,X,3")]
+    ads = spark.createDataFrame(lines, "src_key string, line_no long, line string")
+    land_csv(parse_ad_lines(ads, with_fields=True), f"{scratch}/window.csv")
+    text = [r.value for r in spark.read.text(f"{scratch}/window.csv").collect()]
+    back = spark.createDataFrame([("raw/b.csv", i + 1, line) for i, line in enumerate(text)], ads.schema)
+    measures = lambda df: [(r.date, r.discount_code, r.revenue, r.orders) for r in fx.ad_performance(df).facts.collect()]
+    assert measures(back) == measures(ads) and measures(ads)[0][2] == 0.0
+
+
+def test_forecast_of_a_held_out_month(spark):
+    """Sales on Mondays only: the month that was held out is forecast, quiet days included."""
+    import datetime as dt
+
+    from feedworks.plans.analytics import forecast_revenue
+
+    days = [dt.date(2024, 1, 1) + dt.timedelta(weeks=w) for w in range(30)]
+    sales = spark.createDataFrame([("alpha", d, 100.0) for d in days], "client_id string, date date, revenue double")
+    rows = forecast_revenue(sales.where(F.col("date") < days[25]), 28).collect()
+    expected = {d: 100.0 for d in days[25:]}
+    assert len(rows) == 28 and all(r.revenue_forecast >= 0 and r.revenue_low >= 0 for r in rows)
+    assert all(abs(r.revenue_forecast - expected.get(r.forecast_date, 0.0)) < 15 for r in rows)

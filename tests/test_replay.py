@@ -35,3 +35,22 @@ def test_corrected_show_lookup_and_crm(spark):
     assert fx.show_sales(sales, lookup, crm).facts.count() == 0
     rows = fx.show_sales(sales, lookup, crm, fixed_lookup, fixed_crm).facts.collect()
     assert [(r.discount_code, r.revenue) for r in rows] == [("g1", 10.0)]
+
+
+def test_only_the_newest_batch_of_a_key_is_replayed(spark):
+    """Batches 1 and 2 gain a code, batch 3 has one of their keys already."""
+    import datetime as dt
+
+    from feedworks.plans.replay import newest_totals
+
+    rows = [("1", "NEW", "2024-03-15", "10", 1), ("2", "NEW", "2024-03-15", "20", 2), ("3", "NEW", "2024-03-16", "30", 2), ("4", "NEW", "2024-03-16", "40", 3)]
+    orders = spark.createDataFrame(rows, "order_id string, code string, order_date string, subtotal_price string, batch int").select(
+        "order_id", "code", "order_date", "subtotal_price", F.format_string("raw/alpha/b%d/orders.csv", "batch").alias("src_key")
+    )
+    codes = spark.createDataFrame([("OLD", "raw/alpha/b1/codes.csv"), ("NEW", "raw/alpha/b3/codes.csv")], "promo_code string, src_key string")
+    fixed = spark.createDataFrame([("raw/alpha/b9/", "new")], "folder string, code_key string")
+    listing = spark.createDataFrame(
+        [(f"raw/alpha/b{i}/orders.csv", dt.datetime(2024, 4, i)) for i in (1, 2, 3)], "object_key string, modified_at timestamp"
+    )
+    found = newest_totals(fx.promo_orders(orders, codes), fx.promo_orders(orders, codes, fixed), listing)
+    assert [(str(r.date), r.revenue) for r in found.collect()] == [("2024-03-15", 20.0)]
