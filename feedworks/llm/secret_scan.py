@@ -1,8 +1,8 @@
 """Search for credentials in texts, also inside nested encodings.
 
 Every layer of a text is scanned. Lines with URL or Unicode escapes and base64 runs, compressed or not,
-are unwrapped into further layers until nothing new turns up; a layer that was seen before is not
-entered again. Each finding in a decoded layer is mapped to the part of the text that it came from.
+are unwrapped into further layers until nothing new turns up; a layer that was seen before at the same
+place of the text is not entered again. Each finding in a decoded layer is mapped to the part of the text that it came from.
 """
 
 from __future__ import annotations
@@ -114,12 +114,12 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
 def find_all(text: str) -> tuple[list[Span], list[Span]]:
     """What stands openly in text, and that together with what its decoded layers hold."""
     base = find(text)
-    spans, seen = set(base), {text}
+    spans, seen = set(base), {(text, 0, len(text))}
     work = list(unwrap(Layer(text, range(len(text)), range(1, len(text) + 1))))
     while work:
         layer = work.pop()
-        if layer.text and layer.text not in seen:
-            seen.add(layer.text)
+        if layer.text and (known := (layer.text, layer.begins[0], layer.ends[-1])) not in seen:
+            seen.add(known)
             spans.update((layer.begins[a], kind, layer.ends[b - 1]) for a, kind, b in find(layer.text))
             work += unwrap(layer)
     return base, in_order(spans)
