@@ -21,12 +21,11 @@ def boilerplate_lines(docs: DataFrame, text: str, site: str, ratio: float, min_p
     """One row per site (named site) with lines, the hashes of its boilerplate lines.
 
     A line is boilerplate if it is on min_pages pages of the site or more, and on more than ratio of
-    them. Copies and close versions of a page count as one page, so a page that is published many
-    times does not turn its own text into boilerplate: pages whose smallest and largest line
-    hash agree are versions of each other.
+    them. Copies of a page count as one page, so a page that is published many times does not turn its
+    own text into boilerplate: pages with the same set of lines are copies of each other.
     """
     pages = docs.select(F.col(site).alias("site"), _keys(F.col(text)).alias("lines")).where("site is not null and size(lines) > 0")
-    pages = pages.select("site", "lines", F.xxhash64(F.array_min("lines"), F.array_max("lines")).alias("page"))
+    pages = pages.select("site", "lines", F.xxhash64(F.array_sort("lines")).alias("page"))
     totals = pages.groupBy("site", "page").count().groupBy("site").agg(F.count("*").alias("total"))
     found = (
         pages.select("site", "page", F.explode("lines").alias("line"))
