@@ -11,9 +11,11 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 import pandas as pd
 from pyspark.sql import Column
@@ -28,6 +30,12 @@ LEAST_ASSIGNED = 12
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+LEAST_ENCODED = 16
+#: Encoders break lines at this width or later, at 64 or 76 as a rule.
+USUAL_WIDTH = 60
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+_SEPARATOR = re.compile(r"[+/_-]")
 
 Span = tuple[int, str, int]
 
@@ -82,18 +90,95 @@ def _from_escapes(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", errors="replace")
 
 
-def _from_base64(run: str) -> str | None:
-    """The text in a base64 run, decompressed if it is gzip or zlib data; None if it holds no printable text."""
+def _bytes(run: str) -> bytes:
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _readable(char: str) -> bool:
+    return char.isprintable() or char.isspace()
+
+
+def _compressed(data: bytes) -> bool:
+    """Whether data begins like gzip or zlib data."""
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
+
+
+def _text(data: bytes) -> str | None:
+    """The text in data, decompressed if it is gzip or zlib data; None if it is not printable text."""
+    if _compressed(data):
+        with suppress(zlib.error):  # plain text can begin like a header
+            data = zlib.decompress(data, wbits=47)
     try:
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-            with suppress(zlib.error):  # plain text can begin like a header
-                data = zlib.decompress(data, wbits=47)
         text = data.decode()
-    except (binascii.Error, UnicodeDecodeError):
+    except UnicodeDecodeError:
         return None
-    return text if text.isprintable() or all(c.isprintable() or c.isspace() for c in text) else None
+    return text if text.isprintable() or all(map(_readable, text)) else None
+
+
+def _from_base64(run: str) -> str | None:
+    """The text in a base64 run; None if it holds no printable text."""
+    try:
+        return _text(_bytes(run))
+    except binascii.Error:
+        return None
+
+
+def _parts(run: str) -> Iterator[tuple[int, int, str]]:
+    """Begin, end and text of the parts of a run, from one separator to another, that are base64 of their own.
+
+    Where a part begins matters to its decoding only by the remainder of four, so the run is decoded four
+    times at most, and each readable stretch gives the longest part in it.
+    """
+    run = run.rstrip("=")
+    cuts = [m.start() for m in _SEPARATOR.finditer(run)]
+    ends = [*cuts, len(run)]
+    for shift in range(4):
+        begins = [b for b in (0, *(c + 1 for c in cuts)) if b % 4 == shift and len(run) - b >= LEAST_ENCODED]
+        if not begins:
+            continue
+        data = _bytes(run[shift : len(run) - ((len(run) - shift) % 4 == 1)])
+        for begin in begins:
+            at = (begin - shift) // 4 * 3
+            if _compressed(data[at : at + 2]) and (text := _text(data[at:])):
+                yield begin, len(run), text
+        at = 0
+        for readable, chars in groupby(data.decode(errors="surrogateescape"), _readable):
+            last = at + len("".join(chars).encode(errors="surrogateescape"))
+            first = bisect_left(begins, shift + -(-at // 3) * 4)
+            end = ends[max(0, bisect_right(ends, shift + (4 * last + 3) // 3) - 1)]
+            if readable and first < len(begins) and end - begins[first] >= LEAST_ENCODED:
+                begin = begins[first]
+                yield begin, end, data[(begin - shift) // 4 * 3 : (end - shift) * 3 // 4].decode(errors="ignore")
+            at = last
+
+
+def _joined(layer: Layer) -> Iterator[Layer]:
+    """The texts of base64 that is broken into lines of one width, of which the last can be shorter.
+
+    Each character comes from the lines that hold its bytes, or from all of them if the data was compressed.
+    """
+    for m in _WRAPPED.finditer(layer.text):
+        lines, first = list(_LINE.finditer(layer.text, *m.span())), 0
+        while first < len(lines):
+            width, end = len(lines[first][0]), first + 1
+            while end < len(lines) and len(lines[end][0]) == width:
+                end += 1
+            shorter = end < len(lines) and len(lines[end][0]) < width
+            for stop in (end + 1, end) if shorter else (end,):
+                block = lines[first:stop]
+                run = "".join(line[0] for line in block)
+                if len(block) < 2 or not (text := _from_base64(run)):
+                    continue
+                # Short lines that each hold a credential were encoded one by one; the line below them is no part of them.
+                if width >= USUAL_WIDTH or not all(find(_from_base64(line[0]) or "") for line in lines[first:end]):
+                    at = list(accumulate((len(c.encode()) for c in text), initial=0))
+                    whole = at[-1] != len(run.rstrip("=")) * 3 // 4
+                    begins = [block[0 if whole else a * 4 // 3 // width] for a in at[:-1]]
+                    ends = [block[-1 if whole else ((b - 1) * 4 // 3 + 1) // width] for b in at[1:]]
+                    yield Layer(text, [layer.begins[line.start()] for line in begins], [layer.ends[line.end() - 1] for line in ends])
+                break
+            first = end
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -107,8 +192,10 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
             if pattern.search(layer.text, at, end):
                 yield _replaced(layer.part(begin, end), pattern, decode, width)
     for m in _BASE64.finditer(layer.text):
-        if text := _from_base64(m[0]):
-            yield Layer(text, [layer.begins[m.start()]] * len(text), [layer.ends[m.end() - 1]] * len(text))
+        whole = _from_base64(m[0])
+        for begin, end, text in [(0, len(m[0]), whole)] if whole else _parts(m[0]):
+            yield Layer(text, [layer.begins[m.start() + begin]] * len(text), [layer.ends[m.start() + end - 1]] * len(text))
+    yield from _joined(layer)
 
 
 def find_all(text: str) -> tuple[list[Span], list[Span]]:
