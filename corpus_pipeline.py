@@ -10,8 +10,13 @@ from feedworks.llm.storage import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any letters, and labels those that came without a language."""
+    """Drops documents without any letters, and labels those that came without a language.
+
+    Where no document has a language, none can be learned, and the documents stay without one.
+    """
     model = language_id.fit(docs, "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("doc"), language_id.identify(F.col("text"), model)["lang"].alias("found"))
     lang = F.coalesce("doc.lang", "found")
     return found.where(F.col("found") != language_id.UNKNOWN).select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 
-pytestmark = pytest.mark.skipif("TEST_DATA_DIR" not in os.environ or "TOKENIZER_DIR" not in os.environ, reason="no tables or tokenizers")
 
+def test_documents_stay_where_none_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "1 + 2", None), (3, None, None), (4, "слово", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [1, 4]
 
+
+@pytest.mark.skipif("TEST_DATA_DIR" not in os.environ or "TOKENIZER_DIR" not in os.environ, reason="no tables or tokenizers")
 def test_stages_keep_columns_and_take_effect(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
