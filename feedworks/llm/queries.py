@@ -11,11 +11,14 @@ from feedworks.llm import (
     byte_bpe,
     embedding_duplicates,
     language_id,
+    lexical_search,
     line_dedup,
+    mixing,
     near_duplicates,
     neighbours,
     packing,
     secret_scan,
+    source_audit,
     token_counts,
     toxicity,
 )
@@ -121,3 +124,18 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of nearly equal embeddings within each label, and how many links each has."""
     return embedding_duplicates.group_vectors(_table(spark, root, "embeddings"), "vec_id", "embedding", "label")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that best match each benchmark item by their words."""
+    return lexical_search.search(_table(spark, root, "documents"), "doc_id", "text", _table(spark, root, "benchmark"), "item_id", "text")
+
+
+def source_word_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How the word use of each source of documents differs from that of the others in its language."""
+    return source_audit.audit(_table(spark, root, "documents"))
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document go into a mix with target weights for the sources."""
+    return mixing.mix(_table(spark, root, "documents"), "doc_id", "text", "source")

@@ -6,6 +6,7 @@ bounded size, so memory does not depend on how many rows Spark puts in a batch.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 import unicodedata
@@ -52,6 +53,26 @@ def utf8(texts: Sequence[str | bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"\n".join(parts) + b"\n", np.uint8), np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts])])
 
 
+def word_table(digits: bool) -> bytes:
+    """A table for bytes.translate that lowers ASCII letters and blanks the bytes between words.
+
+    Words are runs of ASCII letters, all other letters and signs above U+007F and, with digits, ASCII digits.
+    """
+    inside = lambda b: b >= 128 or chr(b).isalpha() or (digits and chr(b).isdigit())
+    return bytes(ord(chr(b).lower()) if b < 128 and inside(b) else b if inside(b) else 32 for b in range(256))
+
+
+def count_words(text: bytes, table: bytes, size: int = 1 << 20) -> Counter[bytes]:
+    """How often each word occurs in a UTF-8 text; a long text is split in parts of about size bytes."""
+    plain, counts, begin = text.translate(table), Counter(), 0
+    while begin < len(plain):
+        end = plain.find(b" ", begin + size)
+        end = len(plain) if end < 0 else end
+        counts.update(plain[begin:end].split())
+        begin = end
+    return counts
+
+
 def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begins and ends (exclusive) of the runs of True."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).view(np.int8)))
