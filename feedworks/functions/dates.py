@@ -105,7 +105,7 @@ def date_sql(expr: str, formats: tuple[str, ...] = DATE_FORMATS) -> str:
         pattern = fmt
         for token, code in strf.items():
             pattern = pattern.replace(token, code)
-        rx = format_regex(fmt)[1:-1]
+        rx = format_regex(fmt).removeprefix("^").removesuffix(r"\z")
         branches.append(
             f"CASE WHEN regexp_full_match({text}, '{rx}') THEN CAST(try_strptime({text}, '{pattern}') AS DATE) END"
         )
