@@ -93,11 +93,13 @@ def group_vectors(rows: DataFrame, key: str, vector: str, label: str, least: flo
         return pa.table({"node": part.column("node"), "n": counts})
 
     dealt = block_pairs(able.select("node", "vector", "label", F.explode(reached("vector")).alias("leaf")), ["label", "leaf"], "node", BLOCK)
-    links = dealt.groupBy("label", "leaf", "first", "second").applyInArrow(linked, "a long, b long")
+    # Dealt by block, or all blocks of a leaf would stay where the join brought the leaf.
+    pairs = ["label", "leaf", "first", "second"]
+    links = dealt.repartition(*pairs).groupBy(*pairs).applyInArrow(linked, "a long, b long")
     groups = saved(components(links), "groups")
     # Rows that are linked have one label, so a group's root stands for the label as well.
     members = block_pairs(able.select("node", "vector").join(groups, "node"), ["root"], "node", BLOCK)
-    counts = members.groupBy("root", "first", "second").applyInArrow(counted, "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links"))
+    counts = members.repartition("root", "first", "second").groupBy("root", "first", "second").applyInArrow(counted, "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links"))
     keyed = table.select("node", "key").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = keyed.groupBy("root").agg(F.min("key").alias("component_id"))
     found = keyed.join(smallest, "root").join(counts, "node", "left")

@@ -97,7 +97,8 @@ class Model:
         total = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores, 0)])
         best = (total[bounds[1:]] - total[bounds[:-1]]).argmax(1)
         owners = np.repeat(np.arange(len(best)), np.diff(bounds))
-        # How much any run of words would gain in another language: the largest rise of a running sum.
+        # How much any run of words would gain in another language: the largest rise of a running sum. Two
+        # neighbouring runs can share a change of language, so each has to pay for half of one.
         # Each text's sums lie far below those of the text before, so that minima do not reach over.
         gains = np.cumsum(scores - scores[np.arange(len(scores)), best[owners], None], 0)
         far = 2 * np.abs(gains).max(initial=0) + 1
@@ -105,7 +106,7 @@ class Model:
         rises = (gains - far * owners[:, None] - np.minimum.accumulate(level, 0)).max(1)
         for i, main in enumerate(best):
             a, b = bounds[i], bounds[i + 1]
-            if a == b or rises[a:b].max() <= SWITCH:
+            if a == b or rises[a:b].max() <= SWITCH / 2:
                 yield np.full(b - a, main)
             else:
                 yield viterbi(scores[a:b])
@@ -176,4 +177,5 @@ def identify(text: Column, model: Model) -> Column:
             rows = list(model.spans(batch.tolist()))
             yield pd.DataFrame(rows, columns=["lang", "score", "spans"])
 
-    return identified(text)
+    # Spark would otherwise run it once more for each filter on its result.
+    return identified.asNondeterministic()(text)

@@ -184,7 +184,8 @@ def exact_links(sets: DataFrame) -> DataFrame:
     sizes = sets.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
     dealt = saved(sets.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))), "families")
     within = dealt.select("family", "block", "set_id", "shingles", F.lit(True).alias("probe"))
-    found = saved(within.groupBy("family", "block").applyInArrow(_compare_sets, "a long, b long"), "compared")
+    # Dealt by block, or all blocks of a family would stay where the join brought the family.
+    found = saved(within.repartition("family", "block").groupBy("family", "block").applyInArrow(_compare_sets, "a long, b long"), "compared")
     links = found.where("b is not null")
     split = dealt.where("blocks > 1")
     if split.isEmpty():
@@ -208,7 +209,7 @@ def _probe(split: DataFrame, probes: DataFrame) -> DataFrame:
         "family", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
         F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), "set_id", "shingles", F.lit(True).alias("probe"),
     )
-    both = members.union(sent).groupBy("family", "block", "part")
+    both = members.union(sent).repartition("family", "block", "part").groupBy("family", "block", "part")
     return saved(both.applyInArrow(_compare_sets, "a long, b long"), "probed").where("b is not null")
 
 
@@ -232,6 +233,8 @@ def group_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
             ids = describe(values)["set_id"]
             yield pd.DataFrame({"set_id": ids, "shingles": [s.tobytes() for s in shingles(values)]})
 
+    # Else Spark would run it on every text, to tell which results are there.
+    full_sets = full_sets.asNondeterministic()
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     found = saved(rows.select("key", described("text").alias("d")).select("key", "d.*"), "described")
     sets = found.where("set_id is not null").groupBy("set_id").agg(

@@ -157,7 +157,7 @@ def search(rows: DataFrame, key: str, vector: str, queries, nearest: int = 10) -
     columns = ["tree", "cell", "block", "node", "key", "vector", "query"]
     indexed = placed.join(sizes, ["tree", "cell"]).withColumn("block", F.pmod("node", F.col("blocks"))).withColumn("query", F.lit(False))
     asked = asked.join(sizes, ["tree", "cell"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    found = indexed.select(columns).union(asked.select(columns)).groupBy("tree", "cell", "block").applyInArrow(
+    found = indexed.select(columns).union(asked.select(columns)).repartition("tree", "cell", "block").groupBy("tree", "cell", "block").applyInArrow(
         lambda part: _search(part, nearest), "node long, query_id long, found long, vec_id long, score double"
     )
     best = Window.partitionBy("node", "query_id").orderBy("score", "vec_id", "found")
