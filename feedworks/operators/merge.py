@@ -60,14 +60,16 @@ def latest_run_rows(batches: DataFrame, per: str | None = "client_id") -> DataFr
     return batches.join(best, group + ["run_id"], "left_semi")
 
 
-def replay_runs(current: DataFrame, batches: DataFrame, date_clients=(AD_CLIENT,), loaded_at: Column | None = None) -> DataFrame:
-    """Final gold state after applying every run in (landed_at, run_id) order.
+def replay_runs(
+    current: DataFrame, batches: DataFrame, date_clients=(AD_CLIENT,), loaded_at: Column | None = None, tie: str = "run_id"
+) -> DataFrame:
+    """Final gold state after applying every run in the order of landed_at, then tie (a column with one value per run).
 
     Upload runs: per merge key, rows come from the last run containing the key, else from
     ``current``. Runs of ``date_clients``: per client and date, rows come from the last run
     with that date, else from ``current``. Both are a max-aggregate per key and a join back: no driver loop.
     """
-    order = F.struct(F.col("landed_at"), F.col("run_id"))
+    order = F.struct(F.col("landed_at"), F.col(tie))
     runs = batches.groupBy("run_id").agg(F.max("landed_at").alias("landed_at"))
     b = batches.drop("landed_at").join(runs, "run_id").withColumn("_order", order)
     by_date = F.coalesce(F.col("client_id").isin(*date_clients), F.lit(False))

@@ -40,6 +40,9 @@ _TYPES = {"date": DateType(), "string": StringType(), "double": DoubleType(), "t
 SILVER_SCHEMA = StructType([StructField(n, _TYPES[t]) for n, t in SILVER_FIELDS])
 GOLD_SCHEMA = StructType(list(SILVER_SCHEMA.fields) + [StructField("loaded_at", TimestampType())])
 
+# Longest text, in UTF-8 bytes, that a gold column takes.
+TEXT_LIMITS = {"client_id": 64, "discount_code": 256, "show_name": 512, "source_file": 1024, "run_id": 128}
+
 QUARANTINE_SCHEMA = StructType(
     [StructField(n, StringType()) for n in ("client_id", "source_file", "reason", "raw_payload", "run_id")]
 )

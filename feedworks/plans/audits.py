@@ -11,6 +11,7 @@ from feedworks.functions.amounts import amount_sql
 from feedworks.functions.dates import date_sql, parse_date, utc_date
 from feedworks.functions.text import client_of, join_key, key_or_null
 from feedworks.operators import feeds as fx
+from feedworks.operators.similar import within_edits
 from feedworks.sources.tables import Tables
 
 
@@ -47,6 +48,15 @@ def unmatched_shows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def suggest_show_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Known titles within two edits of a show that its batch's lookup lacks, with their codes and the sales at stake."""
+    shows = unmatched_shows(spark, root).select("show_key", "row_count", "revenue")
+    listed = Tables(spark, root).show_code_map.select(key_or_null("show_title").alias("title_key"), key_or_null("code").alias("code"))
+    titles = listed.where(F.col("title_key").isNotNull()).groupBy("title_key").agg(F.array_sort(F.collect_set("code")).alias("codes"))
+    pairs = within_edits(shows.select("show_key"), titles.select("title_key"), "show_key", "title_key")
+    return pairs.join(titles, "title_key").join(shows, "show_key").select("show_key", "title_key", "distance", "codes", "row_count", "revenue")
+
+
 def late_row_report(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Per upload file: dated rows, rows dated more than ``days`` before landing, oldest date."""
     t = Tables(spark, root)
@@ -68,7 +78,6 @@ def late_row_report(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     ).select("src_key", client_of("src_key").alias("client_id"), "dated_rows", "late_rows", "oldest_date")
 
 
-
 # Reference SQL (DuckDB, tables as views under their names) stating what each audit returns.
 DUPLICATE_ORDER_AUDIT_SQL = """
 SELECT order_id, count(*) AS row_count,
@@ -111,3 +120,13 @@ SELECT s.show_key, count(*) AS row_count, count(DISTINCT s.folder) AS batch_coun
 FROM s LEFT JOIN lk ON s.folder = lk.folder AND s.show_key = lk.show_key
 WHERE lk.show_key IS NULL GROUP BY s.show_key
 """
+
+SUGGEST_SHOW_TITLES_SQL = f"""
+WITH shows AS ({UNMATCHED_SHOWS_SQL}), titles AS (
+  SELECT lower(trim(show_title)) AS title_key, list_sort(list(DISTINCT NULLIF(lower(trim(code)), ''))
+         FILTER (NULLIF(lower(trim(code)), '') IS NOT NULL)) AS codes
+  FROM show_code_map WHERE lower(trim(show_title)) <> '' GROUP BY 1
+)
+SELECT show_key, title_key, levenshtein(show_key, title_key) AS distance, COALESCE(codes, []) AS codes, row_count, revenue
+FROM shows JOIN titles ON levenshtein(show_key, title_key) <= 2
+"""

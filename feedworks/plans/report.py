@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.operators import report as rp
+from feedworks.operators.merge import AD_CLIENT
 from feedworks.operators.metrics import ad_ratio_columns, revenue_per_order
 from feedworks.operators.schema import GOLD_COLUMNS
 from feedworks.sources.tables import Tables
@@ -107,6 +108,18 @@ def monthly_client_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ad_sales_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and code, what the ad platform reports next to what the clients sold."""
+    facts = Tables(spark, root).fact_current
+    is_ad = F.col("client_id") == AD_CLIENT
+    total = lambda name, condition: F.sum(F.when(condition, F.col(name)))
+    sums = facts.groupBy(F.trunc("date", "month").alias("month"), F.nullif("discount_code", F.lit("")).alias("discount_code")).agg(
+        *(total(name, is_ad).alias(f"ad_{name}") for name in ("revenue", "orders", "impressions")),
+        *(total(name, ~is_ad).alias(f"sales_{name}") for name in ("revenue", "orders")),
+    )
+    return sums.withColumn("revenue_ratio", F.when(F.col("sales_revenue") > 0, F.col("ad_revenue") / F.col("sales_revenue")))
+
+
 def approx_revenue_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of fact revenue per client (GK sketch)."""
     facts = Tables(spark, root).fact_current.where(F.col("revenue").isNotNull())
@@ -181,3 +194,18 @@ SELECT client_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(revenue)
        count(DISTINCT discount_code) AS code_count, count(DISTINCT date) AS days
 FROM fact_current GROUP BY 1, 2
 """
+
+AD_SALES_COMPARISON_SQL = """
+WITH ads AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, COALESCE(discount_code, '') AS code,
+         sum(revenue) AS revenue, sum(orders) AS orders, sum(impressions) AS impressions
+  FROM fact_current WHERE client_id = 'adscribe' GROUP BY 1, 2
+), sales AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, COALESCE(discount_code, '') AS code,
+         sum(revenue) AS revenue, sum(orders) AS orders
+  FROM fact_current WHERE client_id <> 'adscribe' GROUP BY 1, 2
+)
+SELECT month, NULLIF(code, '') AS discount_code, ads.revenue, ads.orders, ads.impressions, sales.revenue, sales.orders,
+       CASE WHEN sales.revenue > 0 THEN ads.revenue / sales.revenue END AS revenue_ratio
+FROM ads FULL JOIN sales USING (month, code)
+"""

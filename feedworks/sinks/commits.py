@@ -31,8 +31,8 @@ def marked(spark: SparkSession, folder: str, name: str) -> bool:
     return fs.exists(path)
 
 
-def _newest(spark: SparkSession, staging: str) -> int | None:
-    """Number of the newest staged copy."""
+def newest_number(spark: SparkSession, staging: str) -> int | None:
+    """The greatest number that a file or folder in staging has as its name."""
     fs, path = _file_system(spark, staging)
     names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
     return max((int(n) for n in names if n.isdigit()), default=None)
@@ -40,7 +40,7 @@ def _newest(spark: SparkSession, staging: str) -> int | None:
 
 def finish(spark: SparkSession, staging: str, put: Callable[[DataFrame], None]) -> None:
     """Puts a complete staged copy in place that a stopped run left waiting. Doing so twice does no harm."""
-    newest = _newest(spark, staging)
+    newest = newest_number(spark, staging)
     folder = f"{staging}/{newest}"
     if newest is not None and marked(spark, folder, STAGED) and not marked(spark, folder, PUBLISHED):
         put(spark.read.parquet(folder))
@@ -50,7 +50,7 @@ def finish(spark: SparkSession, staging: str, put: Callable[[DataFrame], None])
 def publish(rows: DataFrame, staging: str, put: Callable[[DataFrame], None]) -> None:
     """Stages rows in a new folder, puts them in place from there, and removes that folder."""
     spark = rows.sparkSession
-    newest = _newest(spark, staging)
+    newest = newest_number(spark, staging)
     folder = f"{staging}/{0 if newest is None else newest + 1}"
     rows.write.parquet(folder)
     mark(spark, folder, STAGED)

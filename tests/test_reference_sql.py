@@ -26,6 +26,8 @@ CASES = {
     "lookup_fanout_audit": (audits.lookup_fanout_audit, audits.LOOKUP_FANOUT_AUDIT_SQL),
     "late_row_report": (audits.late_row_report, audits.LATE_ROW_REPORT_SQL),
     "unmatched_shows": (audits.unmatched_shows, audits.UNMATCHED_SHOWS_SQL),
+    "suggest_show_titles": (audits.suggest_show_titles, audits.SUGGEST_SHOW_TITLES_SQL),
+    "ad_sales_comparison": (report.ad_sales_comparison, report.AD_SALES_COMPARISON_SQL),
     "report_totals": (report.report_totals, report.REPORT_TOTALS_SQL),
     "kpi_summary": (report.kpi_summary, report.KPI_SUMMARY_SQL),
     "top_report_rows": (report.top_report_rows, report.TOP_REPORT_ROWS_SQL),
