@@ -19,8 +19,10 @@ from feedworks.operators import feeds as fx
 from feedworks.operators.batches import client_batches, rows_of_role
 from feedworks.operators.quality import union_quarantine
 from feedworks.operators.schema import conform_schema
+from feedworks.sinks import silver
 from feedworks.sources.ad_csv import parse_ad_lines, resolve_columns
 from feedworks.sources.tables import Tables
+from feedworks.workspace import new_work_dir
 
 # ------------------------------------------------------------ batch feed jobs
 
@@ -66,24 +68,37 @@ def all_feeds(t: Tables, runnable: DataFrame | None = None) -> list[fx.FeedResul
     return [job(t, runnable) for job in TRANSFORMS.values()]
 
 
-def promo_order_feed(spark: SparkSession, root: str) -> DataFrame:
+def store_outputs(result: fx.FeedResult, out: str) -> DataFrame:
+    """Writes a feed's run snapshots, curated history and rejects under ``out`` and returns the facts as written.
+
+    Each run replaces its own earlier outputs only, so running a feed again changes nothing.
+    """
+    spark = result.facts.sparkSession
+    silver.write_quarantine(result.quarantine, out)
+    snapshot = silver.write_run_snapshot(result.facts, out)
+    facts = silver.read_silver(spark, snapshot).where(F.col("client_id") == result.client_id)
+    silver.append_curated(facts, out)
+    return facts
+
+
+def promo_order_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Alpha job: daily orders and revenue per approved code, for every alpha batch."""
-    return alpha_feed(Tables(spark, root)).facts
+    return store_outputs(alpha_feed(Tables(spark, root)), out or new_work_dir(spark, "alpha"))
 
 
-def show_sales_feed(spark: SparkSession, root: str) -> DataFrame:
+def show_sales_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Beta job: show sales attributed to codes, CRM-gated, orders split by segment."""
-    return beta_feed(Tables(spark, root)).facts
+    return store_outputs(beta_feed(Tables(spark, root)), out or new_work_dir(spark, "beta"))
 
 
-def unit_sales_feed(spark: SparkSession, root: str) -> DataFrame:
+def unit_sales_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Gamma job: daily units and revenue per code from euro sales files."""
-    return gamma_feed(Tables(spark, root)).facts
+    return store_outputs(gamma_feed(Tables(spark, root)), out or new_work_dir(spark, "gamma"))
 
 
-def ad_performance_feed(spark: SparkSession, root: str) -> DataFrame:
+def ad_performance_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ad job: daily revenue, orders, impressions and ratios per code and show."""
-    return adscribe_feed(Tables(spark, root)).facts
+    return store_outputs(adscribe_feed(Tables(spark, root)), out or new_work_dir(spark, "adscribe"))
 
 
 def union_quarantine_job(spark: SparkSession, root: str) -> DataFrame:

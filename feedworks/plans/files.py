@@ -16,6 +16,7 @@ from feedworks.functions.text import folder_of
 from feedworks.operators import arrivals as ar
 from feedworks.operators import files as fl
 from feedworks.operators import ledger as lg
+from feedworks.sources.store import describe_files, list_files
 from feedworks.sources.tables import Tables
 from feedworks.workspace import new_work_dir
 
@@ -67,6 +68,20 @@ def arrival_run_ids(spark: SparkSession, root: str) -> DataFrame:
     return ar.arrival_runs(ar.route_arrivals(Tables(spark, root).object_events))
 
 
+def store_manifest(spark: SparkSession, store: str, configs=DEFAULT_CONFIGS) -> DataFrame:
+    """Every file below store as it lies there: size, content hash, role, header cells and the columns that it lacks.
+
+    Roles without required columns have neither header cells nor missing columns.
+    """
+    files = describe_files(list_files(spark, store), store)
+    named = fl.classify_files(files.withColumnRenamed("file_hash", "etag"), configs)
+    required = fl.required_columns_col(F.col("client_id"), F.col("role"), configs)
+    cells = F.when(required.isNotNull(), fl.header_cells(F.rtrim("header_line", F.lit("\r")))).otherwise(F.array().cast("array<string>"))
+    listed = named.select("*", required.alias("required"), cells.alias("header_cells"))
+    missing = F.filter(F.coalesce("required", F.array().cast("array<string>")), lambda c: ~F.array_contains("header_cells", c))
+    return listed.select("object_key", "client_id", "folder", "role", "object_size", "file_hash", "header_cells", missing.alias("missing_columns"))
+
+
 def _runs_with_roles(t: Tables, configs=DEFAULT_CONFIGS) -> DataFrame:
     runs = ar.arrival_runs(ar.route_arrivals(t.object_events, configs))
     return runs.withColumn("role", fl.role_of(F.col("client_id"), F.col("object_key"), configs))
@@ -116,14 +131,19 @@ def record_versions_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def batch_run_status(spark: SparkSession, root: str, configs=DEFAULT_CONFIGS) -> DataFrame:
+def batch_run_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival run, the fate it gets before any transform, judged by the ledger as it is."""
+    t = Tables(spark, root)
+    return run_statuses(t, t.run_ledger)
+
+
+def run_statuses(t: Tables, ledger: DataFrame, configs=DEFAULT_CONFIGS) -> DataFrame:
     """Per arrival run, the fate it gets before any transform.
 
     First failing check wins: already_processed, unknown_role, not_ready, invalid_headers,
     empty_file; otherwise ready. Unknown clients get one row per distinct key.
     """
-    t = Tables(spark, root)
-    runs = lg.detect_changes(_runs_with_roles(t, configs), t.run_ledger, configs)
+    runs = lg.detect_changes(_runs_with_roles(t, configs), ledger, configs)
     runs = runs.withColumn("folder", folder_of("object_key"))
     checks = fl.runnable_batches(t.object_listing, configs).select("folder", F.col("status").alias("_batch_status"))
     j = runs.join(checks, "folder", "left")

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.workspace import new_work_dir
+
 MIN_LOOKBACK, MAX_LOOKBACK = 1, 7
 
 
@@ -43,11 +45,11 @@ def window_rows(parsed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def land_csv(rows: DataFrame, path: str) -> None:
-    """Write the window's rows as one header CSV dataset at ``path``.
+    """Write the window's rows as one header CSV file at ``path``.
 
-    The dataset is a folder of part files written in parallel (one logical CSV); funnelling
-    the rows through one task to produce a single physical file would not scale. Rows of files
-    without a revenue column get revenue 0, which is how such files are read.
+    Tasks write parts in parallel, which are then copied one after the other into a single file. It gets its name once it
+    is complete, so a pull that stops leaves no half file. Rows of files without a revenue column get
+    revenue 0, which is how such files are read.
     """
     out = rows.select(
         F.date_format("date", "yyyy-MM-dd").alias("date"),
@@ -57,4 +59,26 @@ def land_csv(rows: DataFrame, path: str) -> None:
         F.col("orders_cell").alias("orders"),
         F.col("impressions_cell").alias("impressions"),
     )
-    out.write.mode("overwrite").option("header", True).csv(path)
+    parts = new_work_dir(rows.sparkSession, "csv-parts")
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.options(escape='"', **spaces).csv(parts)
+    join_parts(rows.sparkSession, parts, path, ",".join(out.columns))
+
+
+def join_parts(spark: SparkSession, parts: str, path: str, header: str) -> None:
+    """Joins the text files of a written folder under one header line into the file ``path``, replacing it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder, target, begun = (hadoop.fs.Path(p) for p in (parts, path, f"{path}.incomplete"))
+    store = target.getFileSystem(conf)
+    joined = store.create(begun, True)
+    joined.write(bytearray(f"{header}\n".encode()))
+    for name in sorted(f.getPath().getName() for f in folder.getFileSystem(conf).listStatus(folder)):
+        if not name.startswith(("_", ".")):
+            part = folder.getFileSystem(conf).open(hadoop.fs.Path(folder, name))
+            hadoop.io.IOUtils.copyBytes(part, joined, conf, False)
+            part.close()
+    joined.close()
+    if store.exists(target):
+        store.delete(target, False)
+    store.rename(begun, target)

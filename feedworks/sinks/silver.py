@@ -17,6 +17,7 @@ from feedworks.operators.schema import (
     SILVER_COLUMNS,
     SILVER_SCHEMA,
 )
+from feedworks.workspace import spread
 
 SNAPSHOT_PARTITIONS = ("client_id", "run_id")
 CURATED_PARTITIONS = ("client_id", "date", "run_id")
@@ -25,8 +26,7 @@ QUARANTINE_PARTITIONS = ("client_id", "run_id")
 
 def _dynamic_overwrite(df: DataFrame, partitions, path: str) -> None:
     (
-        df.hint("rebalance", *partitions)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
@@ -36,7 +36,7 @@ def _dynamic_overwrite(df: DataFrame, partitions, path: str) -> None:
 def write_run_snapshot(facts: DataFrame, root: str) -> str:
     """Each run's silver facts under ``<root>/silver/load/client_id=<c>/run_id=<r>/``."""
     path = f"{root}/silver/load"
-    _dynamic_overwrite(facts.select(*SILVER_COLUMNS), SNAPSHOT_PARTITIONS, path)
+    _dynamic_overwrite(facts.select(*SILVER_COLUMNS).hint("rebalance", *SNAPSHOT_PARTITIONS), SNAPSHOT_PARTITIONS, path)
     return path
 
 
@@ -47,7 +47,7 @@ def append_curated(facts: DataFrame, root: str) -> str:
     rewrites only its own partitions instead of adding a second copy.
     """
     path = f"{root}/silver/curated"
-    _dynamic_overwrite(facts.select(*SILVER_COLUMNS), CURATED_PARTITIONS, path)
+    _dynamic_overwrite(spread(facts.select(*SILVER_COLUMNS), *CURATED_PARTITIONS), CURATED_PARTITIONS, path)
     return path
 
 
@@ -58,7 +58,7 @@ def write_quarantine(quarantine: DataFrame, root: str) -> str:
     without rejects writes nothing.
     """
     path = f"{root}/quarantine"
-    _dynamic_overwrite(quarantine.select(*QUARANTINE_COLUMNS), QUARANTINE_PARTITIONS, path)
+    _dynamic_overwrite(quarantine.select(*QUARANTINE_COLUMNS).hint("rebalance", *QUARANTINE_PARTITIONS), QUARANTINE_PARTITIONS, path)
     return path
 
 

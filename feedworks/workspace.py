@@ -32,6 +32,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/feedworks/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame, *partitions: str) -> DataFrame:
+    """df with the rows of each output partition in one task, and the partitions over as many tasks as joins have.
+
+    For tables with many small partitions: opening files takes most of the time, so it should not fall to a few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partitions)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """df as a table in a fresh folder: it is computed once, and a lost executor costs a retry, not the run."""
     path = new_work_dir(df.sparkSession, name)
