@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,6 +31,9 @@ LEAST_ASSIGNED = 12
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+#: Signs that were escaped again and again: each round of decoding would take away a few characters only.
+_PERCENT_AGAIN = re.compile(r"%(?:25){2,}")
+_ESCAPE_AGAIN = re.compile(r"\\(?:u005[Cc]){2,}")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 LEAST_ENCODED = 16
 #: Encoders break lines at this width or later, at 64 or 76 as a rule.
@@ -36,6 +41,8 @@ USUAL_WIDTH = 60
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _SEPARATOR = re.compile(r"[+/_-]")
+#: Decompressed bytes that are scanned at a time, and characters that stay for the next piece.
+PIECE, OVERLAP = 1 << 20, 1 << 12
 
 Span = tuple[int, str, int]
 
@@ -104,24 +111,39 @@ def _compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
 
 
-def _text(data: bytes) -> str | None:
-    """The text in data, decompressed if it is gzip or zlib data; None if it is not printable text."""
-    if _compressed(data):
-        with suppress(zlib.error):  # plain text can begin like a header
-            data = zlib.decompress(data, wbits=47)
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.isprintable() or all(map(_readable, text)) else None
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """What gzip or zlib data holds, a piece at a time, as far as it is intact."""
+    unpacker = zlib.decompressobj(wbits=47)
+    with suppress(zlib.error):
+        while piece := unpacker.decompress(data, PIECE):
+            yield piece
+            data = unpacker.unconsumed_tail
 
 
-def _from_base64(run: str) -> str | None:
-    """The text in a base64 run; None if it holds no printable text."""
-    try:
-        return _text(_bytes(run))
-    except binascii.Error:
-        return None
+def _texts(data: bytes) -> Iterator[str]:
+    """The text in data, decompressed if it is gzip or zlib data, up to where it is no printable text.
+
+    A few bytes can hold gigabytes, so long texts come in pieces that overlap.
+    """
+    pieces = _inflated(data) if _compressed(data) else iter(())
+    # Plain text can begin like a header.
+    first = next(pieces, data)
+    decoder, text = codecs.getincrementaldecoder("utf-8")(), ""
+    with suppress(UnicodeDecodeError):
+        for piece in chain([first], pieces):
+            text = text[-OVERLAP:] + decoder.decode(piece)
+            if not (text.isprintable() or all(map(_readable, text))):
+                return
+            # A text that ends within a character is none.
+            if len(piece) < PIECE:
+                decoder.decode(b"", True)
+            yield text
+
+
+def _from_base64(run: str) -> Iterator[str]:
+    """The text in a base64 run; nothing if it holds no printable text."""
+    with suppress(binascii.Error):
+        yield from _texts(_bytes(run))
 
 
 def _parts(run: str) -> Iterator[tuple[int, int, str]]:
@@ -140,8 +162,8 @@ def _parts(run: str) -> Iterator[tuple[int, int, str]]:
         data = _bytes(run[shift : len(run) - ((len(run) - shift) % 4 == 1)])
         for begin in begins:
             at = (begin - shift) // 4 * 3
-            if _compressed(data[at : at + 2]) and (text := _text(data[at:])):
-                yield begin, len(run), text
+            if _compressed(data[at : at + 2]):
+                yield from ((begin, len(run), text) for text in _texts(data[at:]))
         at = 0
         for readable, chars in groupby(data.decode(errors="surrogateescape"), _readable):
             last = at + len("".join(chars).encode(errors="surrogateescape"))
@@ -168,32 +190,37 @@ def _joined(layer: Layer) -> Iterator[Layer]:
             for stop in (end + 1, end) if shorter else (end,):
                 block = lines[first:stop]
                 run = "".join(line[0] for line in block)
-                if len(block) < 2 or not (text := _from_base64(run)):
+                texts = _from_base64(run)
+                if len(block) < 2 or not (first_text := next(texts, None)):
                     continue
                 # Short lines that each hold a credential were encoded one by one; the line below them is no part of them.
-                if width >= USUAL_WIDTH or not all(find(_from_base64(line[0]) or "") for line in lines[first:end]):
-                    at = list(accumulate((len(c.encode()) for c in text), initial=0))
-                    whole = at[-1] != len(run.rstrip("=")) * 3 // 4
-                    begins = [block[0 if whole else a * 4 // 3 // width] for a in at[:-1]]
-                    ends = [block[-1 if whole else ((b - 1) * 4 // 3 + 1) // width] for b in at[1:]]
-                    yield Layer(text, [layer.begins[line.start()] for line in begins], [layer.ends[line.end() - 1] for line in ends])
+                if width >= USUAL_WIDTH or not all(find(next(_from_base64(line[0]), "")) for line in lines[first:end]):
+                    for text in chain([first_text], texts):
+                        at = list(accumulate((len(c.encode()) for c in text), initial=0))
+                        whole = at[-1] != len(run.rstrip("=")) * 3 // 4
+                        begins = [block[0 if whole else a * 4 // 3 // width] for a in at[:-1]]
+                        ends = [block[-1 if whole else ((b - 1) * 4 // 3 + 1) // width] for b in at[1:]]
+                        yield Layer(text, [layer.begins[line.start()] for line in begins], [layer.ends[line.end() - 1] for line in ends])
                 break
             first = end
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers right below this one."""
-    for sign, pattern, decode, width in (("%", _PERCENT, _from_percent, 3), ("\\u", _ESCAPE, _from_escapes, 6)):
+    for sign, pattern, decode, width, again in (("%", _PERCENT, _from_percent, 3, _PERCENT_AGAIN), ("\\u", _ESCAPE, _from_escapes, 6, _ESCAPE_AGAIN)):
         end = -1
         while (at := layer.text.find(sign, end + 1)) >= 0:
             begin = layer.text.rfind("\n", 0, at) + 1
             end = layer.text.find("\n", at)
             end = len(layer.text) if end < 0 else end
-            if pattern.search(layer.text, at, end):
+            if again.search(layer.text, at, end):
+                yield _replaced(layer.part(begin, end), again, lambda run: run[0], width)
+            elif pattern.search(layer.text, at, end):
                 yield _replaced(layer.part(begin, end), pattern, decode, width)
     for m in _BASE64.finditer(layer.text):
-        whole = _from_base64(m[0])
-        for begin, end, text in [(0, len(m[0]), whole)] if whole else _parts(m[0]):
+        texts = _from_base64(m[0])
+        first = next(texts, None)
+        for begin, end, text in ((0, len(m[0]), t) for t in chain([first], texts)) if first else _parts(m[0]):
             yield Layer(text, [layer.begins[m.start() + begin]] * len(text), [layer.ends[m.start() + end - 1]] * len(text))
     yield from _joined(layer)
 
@@ -201,14 +228,18 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
 def find_all(text: str) -> tuple[list[Span], list[Span]]:
     """What stands openly in text, and that together with what its decoded layers hold."""
     base = find(text)
-    spans, seen = set(base), {(text, 0, len(text))}
-    work = list(unwrap(Layer(text, range(len(text)), range(1, len(text) + 1))))
+    known = lambda text, begin, end: (hashlib.blake2b(text.encode(errors="surrogatepass"), digest_size=16).digest(), begin, end)
+    spans, seen = set(base), set()
+    # Layers are made when their turn comes, so just those on the way to the present one are held.
+    work = [unwrap(Layer(text, range(len(text)), range(1, len(text) + 1)))]
     while work:
-        layer = work.pop()
-        if layer.text and (known := (layer.text, layer.begins[0], layer.ends[-1])) not in seen:
-            seen.add(known)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and (mark := known(layer.text, layer.begins[0], layer.ends[-1])) not in seen:
+            seen.add(mark)
             spans.update((layer.begins[a], kind, layer.ends[b - 1]) for a, kind, b in find(layer.text))
-            work += unwrap(layer)
+            work.append(unwrap(layer))
     return base, in_order(spans)
 
 

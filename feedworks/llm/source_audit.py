@@ -21,7 +21,7 @@ _WORDS = texts.word_table(digits=False)
 #: Distinct words that a task sums before it hands them on.
 HELD = 300_000
 #: Entries of a language that one task compares, and sources whose sums it keeps.
-ENTRIES, SOURCES = 500_000, 1024
+ENTRIES, SOURCES = 50_000, 1024
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
