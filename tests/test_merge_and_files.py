@@ -182,14 +182,13 @@ def test_report_plan_is_top_k_with_pushed_filter(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["promo_order_feed", "show_sales_feed", "unit_sales_feed", "ad_performance_feed", "union_quarantine_job"],
-)
-def test_feed_plans_stay_jvm_side_without_pair_joins(spark, sf0001, name):
+@pytest.mark.parametrize("output", ["facts", "quarantine"])
+@pytest.mark.parametrize("name", ["alpha", "beta", "gamma", "adscribe"])
+def test_feed_plans_stay_jvm_side_without_pair_joins(spark, sf0001, name, output):
     from feedworks.plans import feeds
+    from feedworks.sources.tables import Tables
 
-    plan = getattr(feeds, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = getattr(feeds.TRANSFORMS[name](Tables(spark, sf0001)), output)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert "WholeStageCodegen" in plan or "AdaptiveSparkPlan" in plan
