@@ -9,7 +9,8 @@ text has and where it must be cut to fit a budget.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -48,6 +49,8 @@ class PrefixCounter:
         self.tokens = np.full((len(edges) + 1, 2), -1, np.int32)
         for (node, final), i in tokens.items():
             self.tokens[node, int(final)] = i
+        #: Letters that the longest token stands for.
+        self.reach = max(len(token.removesuffix(end)) for token in spec["vocab"])
 
     def stable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether two neighbouring tokens stay apart: no merge across their joint comes before those that made them."""
@@ -67,8 +70,11 @@ class PrefixCounter:
             rows, left, right, left_until, right_until = (x[rest] for x in (rows, left, right, left_until, right_until))
         return stays
 
-    def _rows(self, letters: np.ndarray, size: int) -> np.ndarray:
-        """Token counts of the first 1 to size bytes of each row, each taken as a whole word."""
+    def _rows(self, letters: np.ndarray, size: int, budget: int | None = None) -> np.ndarray:
+        """Token counts of the first 1 to size bytes of each row, each taken as a whole word.
+
+        With a budget, the counts end where no longer prefix can fit it.
+        """
         n = len(letters)
         last, counts = np.zeros((n, size + 1), np.int32), np.zeros((n, size + 1), np.int32)
         whole = np.zeros((n, size), np.int32)
@@ -91,12 +97,19 @@ class PrefixCounter:
             whole[rows[final], end - 1] = counts[rows[final], before[final]] + 1
             last[rows[~final], end] = tokens[~final]
             counts[rows[~final], end] = counts[rows[~final], before[~final]] + 1
+            # A longer prefix has one token more than one of the last prefixes.
+            if budget is not None and end >= self.reach and counts[:, end - self.reach + 1 : end + 1].min() >= budget:
+                return whole[:, :end]
         return whole
 
+    def long_word(self, letters: np.ndarray, budget: int) -> np.ndarray:
+        """Counts of a word's prefixes, up to where no longer one fits the budget."""
+        return self._rows(letters[None], len(letters), budget)[0]
+
     def __call__(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts of all prefixes of the words, one word after the other, and where each word's begin.
 
-        A word of over bpe.LONGEST bytes has one entry, for the whole word, from the library.
+        A word of over bpe.LONGEST bytes has one entry, for the whole word, from the library; see long_word.
         """
         sizes = ends - begins
         starts = np.concatenate([[0], np.cumsum(np.where(sizes > bpe.LONGEST, 1, sizes))])
@@ -117,43 +130,71 @@ def _prefixes(model: str) -> bpe.WordMemory:
     return bpe.WordMemory(PrefixCounter(model), keep=500_000)
 
 
-def _odd_text(model: str, text: str, budget: int) -> tuple[int, int]:
-    """The same answers from the library, for a text that needs normalising or holds special tokens."""
+def _longest_fit(model: str, found: word_tokens.Words, picks: np.ndarray, total: np.ndarray, begin: int, budget: int) -> int:
+    """How many code points from the start of a text, whose first word is begin, have at most budget tokens."""
+    words = _prefixes(model)
+    word = int(np.searchsorted(total, total[begin] + budget, side="right")) - 1
+    while word >= begin:
+        left = budget - int(total[word] - total[begin])
+        letters = found.data[found.begins[word] : found.ends[word]]
+        counts = words.values[words.starts[picks[word]] : words.starts[picks[word] + 1]]
+        if len(counts) < len(letters):
+            counts = words.work.long_word(letters, left)
+        # Prefixes that end with a whole code point, by how many they have; a cut contraction is other words.
+        ends = np.flatnonzero(np.append(letters[1:] & 0xC0 != 0x80, True))
+        places = found.places[found.first[word] + np.arange(len(ends) + 1)]
+        ends = ends[ends < len(counts)]
+        fits = np.concatenate([[True], (counts[ends] <= left) & ((letters[0] != 39) | (ends == len(letters) - 1))])
+        fits &= places[: len(fits)] >= 0
+        if fits.any():
+            return int(places[np.flatnonzero(fits)[-1]])
+        word -= 1
+    return 0
+
+
+def _special_text(model: str, text: str, budget: int) -> tuple[int, int]:
+    """The same answers for a text that holds special tokens: each counts one, and what lies between them is apart."""
+    special = sorted(word_tokens.special_tokens(model), key=len, reverse=True)
+    parts = re.split("(" + "|".join(map(re.escape, special)) + ")", text)
+    between = list(count_texts(parts[::2], model, budget))
+    tokens = fits = 0
+    for i, part in enumerate(parts):
+        count = 1 if i % 2 else between[i // 2][0]
+        if tokens <= budget < tokens + count:
+            fits += 0 if i % 2 else next(count_texts([part], model, budget - tokens))[1]
+        elif tokens + count <= budget:
+            fits += len(part)
+        tokens += count
+    return tokens, fits
+
+
+def _unknown_text(model: str, text: str, budget: int) -> tuple[int, int]:
+    """The same answers from the library, for a text with letters whose classes only the library knows."""
+    count = lambda size: len(word_tokens.library(model).encode(text[:size], add_special_tokens=False).ids)
     ends = word_tokens.library(model).encode(text, add_special_tokens=False).offsets
     if len(ends) <= budget:
         return len(ends), len(text)
     cut = ends[budget - 1][1] if budget else 0
-    while cut and len(word_tokens.library(model).encode(text[:cut], add_special_tokens=False).ids) > budget:
+    while cut and count(cut) > budget:
         cut -= 1
     return len(ends), cut
 
 
-def count_texts(batch: list[str | None], model: str, budget: int) -> Iterator[tuple[int, int]]:
+def count_texts(batch: Sequence[str | None], model: str, budget: int) -> Iterator[tuple[int, int]]:
     """For each text its token count, and how many code points from its start fit the budget."""
     for _, block in texts.blocks([t or "" for t in batch]):
-        odd, data, begins, ends, first, last, starts = word_tokens.split_plain(block)
-        words = _prefixes(model)
-        picks = words(data, begins, ends)
+        found, words = word_tokens.split(block, word_tokens.special_tokens(model)), _prefixes(model)
+        picks = words(found.data, found.begins, found.ends)
         total = np.concatenate([[0], np.cumsum(words.values[words.starts[picks + 1] - 1], dtype=np.int64)])
-        bounds = np.searchsorted(first, starts)
+        rows = []
         for i, text in enumerate(block):
-            if i in odd:
-                yield _odd_text(model, text, budget)
-                continue
-            tokens = int(total[bounds[i + 1]] - total[bounds[i]])
-            if tokens <= budget:
-                yield tokens, len(text)
-                continue
-            # The first word that no longer fits, and the most bytes of it that still do.
-            word = int(np.searchsorted(total, total[bounds[i]] + budget, side="right")) - 1
-            counts = words.values[words.starts[picks[word]] : words.starts[picks[word] + 1]]
-            letters = data[begins[word] : ends[word]]
-            fits = np.zeros(0, np.int64)
-            if len(counts) == len(letters) and letters[0] != 39:
-                whole = np.append(letters[1:] & 0xC0 != 0x80, True)
-                fits = np.flatnonzero(whole & (counts + total[word] - total[bounds[i]] <= budget))
-            more = int((letters[: fits[-1] + 1] & 0xC0 != 0x80).sum()) if len(fits) else 0
-            yield tokens, int(first[word] - starts[i]) + more
+            begin, end = found.bounds[i : i + 2]
+            tokens = int(total[end] - total[begin])
+            rows.append((tokens, len(text) if tokens <= budget else _longest_fit(model, found, picks, total, begin, budget)))
+        for i in found.odd:
+            special = any(token in block[i] for token in word_tokens.special_tokens(model))
+            rows[i] = (_special_text if special else _unknown_text)(model, block[i], budget)
+        yield from rows
 
 
 def count_tokens(text: Column, model: str, budget: int) -> Column:
@@ -161,7 +202,8 @@ def count_tokens(text: Column, model: str, budget: int) -> Column:
 
     model is the content of a tokenizers JSON file whose words end in a suffix symbol. Counts are the
     library's, without added special tokens; special strings inside texts count as one token, as by
-    the library's default. A missing text counts as empty.
+    the library's default. A missing text counts as empty. fit_chars never ends inside a group of letters
+    that normalising changes, such as a letter and its accent that become one.
     """
 
     @F.pandas_udf("n_tokens long, fit_chars long")
