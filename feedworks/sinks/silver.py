@@ -17,6 +17,7 @@ from feedworks.operators.schema import (
     SILVER_COLUMNS,
     SILVER_SCHEMA,
 )
+from feedworks.sinks import commits
 from feedworks.workspace import spread
 
 SNAPSHOT_PARTITIONS = ("client_id", "run_id")
@@ -40,13 +41,20 @@ def write_run_snapshot(facts: DataFrame, root: str) -> str:
     return path
 
 
+def loose_curated(spark: SparkSession, root: str) -> str:
+    """Where runs are added to the curated history since it was last compacted."""
+    compacted = commits.newest_number(spark, f"{root}/silver/compactions")
+    return f"{root}/silver/curated" if compacted is None else f"{root}/silver/curated_since/{compacted}"
+
+
 def append_curated(facts: DataFrame, root: str) -> str:
     """Per-client curated history partitioned by client, date and run.
 
     Partitioning by run as well as date makes the append idempotent: a retried run
-    rewrites only its own partitions instead of adding a second copy.
+    rewrites only its own partitions instead of adding a second copy. Once the history was
+    compacted, runs are added beside the compacted files; ``compaction.read_curated`` reads both.
     """
-    path = f"{root}/silver/curated"
+    path = loose_curated(facts.sparkSession, root)
     _dynamic_overwrite(spread(facts.select(*SILVER_COLUMNS), *CURATED_PARTITIONS), CURATED_PARTITIONS, path)
     return path
 
