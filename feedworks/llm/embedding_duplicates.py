@@ -3,6 +3,7 @@
 Each tree splits the unit sphere again and again by random planes; vectors near a plane go down both sides, so
 close vectors rarely part. Vectors of one leaf are compared, links are verified in double precision, and
 the links of all trees together form groups. Within a group every pair is then looked at once to count links.
+Equal vectors of a label take part once, with the number of their copies.
 """
 
 from __future__ import annotations
@@ -62,11 +63,19 @@ def group_vectors(rows: DataFrame, key: str, vector: str, label: str, least: flo
     Vectors without a label or direction (missing, zero, or with components that are missing or not
     finite) are linked with nothing, as are vectors of another length. Repeated keys keep a row each.
     """
-    table = saved(
-        rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.col(label).alias("label")).withColumn("node", F.monotonically_increasing_id()),
+    named = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.col(label).alias("label"))
+    # Equal vectors of a label have one digest; rows that are linked with nothing have none.
+    text = F.concat_ws(" ", F.col("vector").cast("string"), F.to_json(F.struct("label")))
+    digest = F.when(usable(F.col("vector")) & F.col("label").isNotNull(), F.unhex(F.sha2(text, 256)))
+    table = saved(named.withColumns({"digest": digest, "node": F.monotonically_increasing_id()}), "vectors")
+    distinct = saved(
+        table.where("digest is not null").groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.min("key").alias("low")),
+        "distinct",
+    )
+    able = saved(
+        table.select("node", "vector", F.struct("label", F.size("vector").alias("length")).alias("label")).join(distinct.select("node", "copies"), "node"),
         "vectors",
     )
-    able = table.where(usable(F.col("vector")) & F.col("label").isNotNull()).withColumn("label", F.struct("label", F.size("vector").alias("length")))
     depth = max(0, math.ceil(math.log2(max(1, able.count()) / LEAF)))
 
     @F.pandas_udf("array<long>")
@@ -86,10 +95,10 @@ def group_vectors(rows: DataFrame, key: str, vector: str, label: str, least: flo
 
     def counted(part: pa.Table) -> pa.Table:
         left, right, near = _similar(part, least)
-        counts = np.zeros(part.num_rows, np.int64)
-        counts[left] += near.sum(1)
+        counts, copies = np.zeros(part.num_rows, np.int64), part.column("copies").to_numpy()
+        counts[left] += near @ copies[right]
         if part.column("first")[0] != part.column("second")[0]:
-            counts[right] += near.sum(0)
+            counts[right] += copies[left] @ near
         return pa.table({"node": part.column("node"), "n": counts})
 
     dealt = block_pairs(able.select("node", "vector", "label", F.explode(reached("vector")).alias("leaf")), ["label", "leaf"], "node", BLOCK)
@@ -98,14 +107,17 @@ def group_vectors(rows: DataFrame, key: str, vector: str, label: str, least: flo
     links = dealt.repartition(*pairs).groupBy(*pairs).applyInArrow(linked, "a long, b long")
     groups = saved(components(links), "groups")
     # Rows that are linked have one label, so a group's root stands for the label as well.
-    members = block_pairs(able.select("node", "vector").join(groups, "node"), ["root"], "node", BLOCK)
+    members = block_pairs(able.select("node", "vector", "copies").join(groups, "node"), ["root"], "node", BLOCK)
     counts = members.repartition("root", "first", "second").groupBy("root", "first", "second").applyInArrow(counted, "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links"))
-    keyed = table.select("node", "key").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = keyed.groupBy("root").agg(F.min("key").alias("component_id"))
-    found = keyed.join(smallest, "root").join(counts, "node", "left")
+    rooted = distinct.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
+    linked_with = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
+    answers = rooted.join(smallest, "root").join(counts, "node", "left").select("digest", linked_with.alias("n_links"), "component_id")
+    found = table.select("key", "digest").join(answers, "digest", "left")
+    component = F.when(F.col("digest").isNull(), F.col("key")).otherwise(F.col("component_id"))
     return found.select(
         F.col("key").alias(key),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        "component_id",
-        F.coalesce(F.col("key") == F.col("component_id"), F.lit(True)).alias("kept"),
+        component.alias("component_id"),
+        F.coalesce(F.col("key") == component, F.lit(True)).alias("kept"),
     )
