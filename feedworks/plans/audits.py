@@ -18,11 +18,13 @@ from feedworks.sources.tables import Tables
 def duplicate_order_audit(spark: SparkSession, root: str) -> DataFrame:
     """Alpha order ids delivered more than once (each delivery is counted by the job)."""
     orders = Tables(spark, root).promo_orders.where(F.col("order_id").isNotNull())
-    row = F.struct("order_id", "code", "order_date", "subtotal_price", "src_key")
-    per_id = orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct(row).alias("distinct_rows"),
-        F.countDistinct("src_key").alias("file_count"),
+    # Whole rows are shuffled once, an id's rows of one file together; after that only counts are.
+    rows = orders.repartition("order_id", "src_key").groupBy("order_id", "src_key", "code", "order_date", "subtotal_price").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+    per_file = rows.groupBy("order_id", "src_key").agg(F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+    per_id = per_file.groupBy("order_id").agg(
+        F.sum("row_count").alias("row_count"), F.sum("distinct_rows").alias("distinct_rows"), F.count("src_key").alias("file_count")
     )
     return per_id.where(F.col("row_count") > 1)
 

@@ -10,7 +10,7 @@ import pytest
 
 from feedworks.operators.ledger import LEDGER_COLUMNS
 from feedworks.operators.schema import GOLD_COLUMNS, GOLD_SCHEMA, REPORT_COLUMNS
-from feedworks.plans import feeds, files, outputs, report
+from feedworks.plans import audits, feeds, files, outputs, report
 
 DAY = dt.date(2024, 3, 15)
 AT = dt.datetime(2024, 3, 20)
@@ -97,3 +97,15 @@ def test_ratios_views_and_json_of_the_report(spark, root):
     exported = [json.loads(r["json"]) for r in report.export_report_json(spark, root).collect()]
     assert all(list(r) == list(REPORT_COLUMNS) for r in exported)
     assert {(r["client_id"], r["date"], r["show_name"], r["revenue"]) for r in exported} == {("adscribe", "2024-03-15", "n/a", 10.0), ("adscribe", "2024-03-15", "n/a", None), ("alpha", "2024-03-15", "n/a", 5.0)}
+
+
+def test_repeated_orders_are_counted_per_id_with_few_rows_shuffled(spark, tmp_path):
+    rows = [
+        ("1", "a", "2024-03-15", "5", "f1"), ("1", "a", "2024-03-15", "5", "f1"), ("1", None, "2024-03-15", "5", "f1"), ("1", "a", "2024-03-15", "5", "f2"),
+        ("2", "a", "2024-03-15", "5", "f1"), (None, "a", "2024-03-15", "5", "f1"), (None, "a", "2024-03-15", "5", "f1"), ("", None, None, None, "f1"), ("", None, None, None, "f1"),
+    ]
+    spark.createDataFrame(rows, "order_id string, code string, order_date string, subtotal_price string, src_key string").write.parquet(f"{tmp_path}/promo_orders.parquet")
+    found = audits.duplicate_order_audit(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("1", 4, 3, 2), ("", 2, 1, 1)}
+    # Several distinct counts at once would shuffle each order once for each of them.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
