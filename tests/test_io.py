@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from feedworks.config import DEFAULT_CONFIGS, load_configs
+from feedworks.operators.schema import SILVER_SCHEMA
 from feedworks.sinks import gold, silver
 from feedworks.sources.feeds import read_feed
 
@@ -101,3 +102,16 @@ def test_forecast_of_a_held_out_month(spark):
     expected = {d: 100.0 for d in days[25:]}
     assert len(rows) == 28 and all(r.revenue_forecast >= 0 and r.revenue_low >= 0 for r in rows)
     assert all(abs(r.revenue_forecast - expected.get(r.forecast_date, 0.0)) < 15 for r in rows)
+
+
+def test_catalog_partitions_are_listed_by_few_tasks(spark, scratch):
+    days = spark.range(60).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date"), F.lit("alpha").alias("client_id"), F.lit("r").alias("run_id"))
+    rows = spark.createDataFrame([], SILVER_SCHEMA).unionByName(days, allowMissingColumns=True)
+    tables = silver.register_curated(spark, silver.append_curated(rows, scratch), "curated_listing_test")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    counts = silver.curated_row_counts(spark, tables)
+    assert spark.conf.get(setting) == before
+    assert counts.count() == 60 and counts.agg(F.sum("row_count")).first()[0] == 60
+    # The counts are a table by now, so reading them lists no partition again.
+    assert not [f for f in counts.inputFiles() if "client_id=" in f]
