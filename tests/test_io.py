@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from feedworks.config import DEFAULT_CONFIGS, load_configs
 from feedworks.operators.schema import SILVER_SCHEMA
+from feedworks.plans import feeds
 from feedworks.sinks import gold, silver
 from feedworks.sources.feeds import read_feed
+from feedworks.sources.tables import Tables
 
 
 def test_read_feed_keeps_text_and_source(spark, scratch):
@@ -115,3 +117,13 @@ def test_catalog_partitions_are_listed_by_few_tasks(spark, scratch):
     assert counts.count() == 60 and counts.agg(F.sum("row_count")).first()[0] == 60
     # The counts are a table by now, so reading them lists no partition again.
     assert not [f for f in counts.inputFiles() if "client_id=" in f]
+
+
+def test_feeds_keep_tagged_rows_while_they_write(spark, sf0001, scratch, monkeypatch):
+    result, kept = feeds.gamma_feed(Tables(spark, sf0001)), []
+    for name in ("write_quarantine", "write_run_snapshot"):
+        write = getattr(silver, name)
+        monkeypatch.setattr(silver, name, lambda rows, out, write=write: (kept.append(result.tagged.storageLevel.useDisk), write(rows, out))[1])
+    expected = result.facts.count()
+    assert feeds.store_outputs(result, scratch).count() == expected
+    assert kept == [True, True] and not result.tagged.storageLevel.useDisk
