@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedworks.operators import feeds as fx
+from feedworks.plans import replay
 
 
 def test_corrected_allow_list_loads_rejected_code(spark):
@@ -54,3 +55,8 @@ def test_only_the_newest_batch_of_a_key_is_replayed(spark):
     )
     found = newest_totals(fx.promo_orders(orders, codes), fx.promo_orders(orders, codes, fixed), listing)
     assert [(str(r.date), r.revenue) for r in found.collect()] == [("2024-03-15", 20.0)]
+
+
+def test_replay_works_out_landed_rows_before_it_compares_batches(spark, sf0001):
+    read = replay.replayed_batches(spark, sf0001).inputFiles()
+    assert not [f for f in read if "promo_orders" in f or "sale_rows" in f]
