@@ -8,7 +8,10 @@ import os
 from pyspark.sql import functions as F
 
 from feedworks.config import DEFAULT_CONFIGS, DELETE_INSERT, FeedConfig
+from feedworks.operators.batches import client_batches
+from feedworks.operators.files import runnable_batches
 from feedworks.plans.ingest import ingest_batches
+from feedworks.sources.tables import Tables
 
 ALPHA = DEFAULT_CONFIGS[0]
 CONFIGS = (
@@ -63,3 +66,12 @@ def test_clients_load_by_their_config_and_only_once(spark, sf0001, scratch):
     assert {r.status for r in second.status.collect()} == {"unchanged"}
     assert sorted((r.client_id, r.discount_code, r.revenue) for r in second.facts.collect()) == facts
     assert gold() == loaded
+
+
+def test_checked_batches_need_no_second_look_at_the_listing(spark, sf0001):
+    listing = Tables(spark, sf0001).object_listing
+    ready = runnable_batches(listing).where("status = 'ready'").persist()
+    for client in ("alpha", "beta", "gamma", "adscribe"):
+        rows = lambda batches: sorted(map(str, batches.collect()))
+        expected = rows(client_batches(listing, client, runnable=ready.select("folder")))
+        assert expected and rows(client_batches(None, client, runnable=ready)) == expected
