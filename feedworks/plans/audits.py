@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.amounts import amount_sql
+from feedworks.functions.amounts import amount_sql, clean_amount
 from feedworks.functions.dates import date_sql, parse_date, utc_date
 from feedworks.functions.text import client_of, join_key, key_or_null
 from feedworks.operators import feeds as fx
@@ -46,7 +46,7 @@ def unmatched_shows(spark: SparkSession, root: str) -> DataFrame:
     return e.groupBy("show_key").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct("folder").alias("batch_count"),
-        F.sum("_revenue").alias("revenue"),
+        F.sum(clean_amount("sales")).alias("revenue"),
     )
 
 

@@ -11,6 +11,7 @@ from feedworks.functions.amounts import clean_amount
 from feedworks.functions.dates import parse_date
 from feedworks.functions.runids import run_id
 from feedworks.operators import feeds as fx
+from feedworks.sources.tables import Tables
 
 D = dt.date
 
@@ -227,3 +228,15 @@ def test_beta_lookup_fanout_multiplies_revenue(spark, dupes):
         lookup = lookup.unionByName(extra.withColumn("src_key", F.lit(BETA + "shows_and_codes.csv")))
     row = [r for r in fx.show_sales(sales, lookup, None).facts.collect() if r.discount_code == "s1"][0]
     assert row.revenue == 10.0 * dupes
+
+
+def test_joins_carry_cells_and_not_what_is_parsed_from_them(spark, sf0001):
+    t = Tables(spark, sf0001)
+    tagged = [
+        fx.tag_orders(t.promo_orders, t.promo_codes),
+        fx.tag_show_sales(t.show_sale_rows, t.show_code_map, t.crm_refs),
+        fx.tag_unit_sales(t.unit_sale_rows, t.crm_refs),
+    ]
+    for rows in tagged:
+        parsed, join, below = rows._jdf.queryExecution().optimizedPlan().toString().partition("Join ")
+        assert join and "_revenue" in parsed and "_revenue" not in below
