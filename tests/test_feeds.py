@@ -207,8 +207,7 @@ def test_adscribe_golden(spark):
 
 
 def test_ad_csv_quotes_and_short_lines(spark):
-    from feedworks.sources.ad_csv import parse_ad_lines
-
+    
     lines = _ad_lines(spark, ["date,notes,revenue", '2024-03-15,"ran long, then ""paused""",5', "2024-03-16", ""])
     rows = sorted(parse_ad_lines(lines).collect(), key=lambda r: r.line_no)
     assert [list(r.cells) for r in rows] == [["2024-03-15", 'ran long, then "paused"', "5"], ["2024-03-16", None, None]]
@@ -240,3 +239,13 @@ def test_joins_carry_cells_and_not_what_is_parsed_from_them(spark, sf0001):
     for rows in tagged:
         parsed, join, below = rows._jdf.queryExecution().optimizedPlan().toString().partition("Join ")
         assert join and "_revenue" in parsed and "_revenue" not in below
+
+
+def test_lists_are_looked_up_without_sorting_the_rows(spark):
+    orders = spark.createDataFrame([("1", "a", "2024-01-01", "1", "raw/alpha/x/orders.csv")], "order_id string, code string, order_date string, subtotal_price string, src_key string")
+    codes = spark.createDataFrame([("a", "raw/alpha/x/codes.csv")], "promo_code string, src_key string")
+    sales = spark.createDataFrame([("s", "a", "raw/beta/x/sales.csv")], "show string, promo_code string, src_key string")
+    lookup = spark.createDataFrame([("s", "a", "raw/beta/x/shows_and_codes.csv")], "show_title string, code string, src_key string")
+    for joined in (fx.tag_orders(orders, codes), fx.enrich_show_codes(sales, lookup)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
