@@ -249,3 +249,11 @@ def test_lists_are_looked_up_without_sorting_the_rows(spark):
     for joined in (fx.tag_orders(orders, codes), fx.enrich_show_codes(sales, lookup)):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_parsers_make_methods_that_the_jvm_compiles(spark):
+    cells = spark.range(1).select(*[F.col("id").cast("string").alias(f"c{i}") for i in range(8)])
+    parsed = cells.select(*[parse_date(f"c{i}") for i in range(2)], *[clean_amount(f"c{i}") for i in range(2, 8)])
+    stages = parsed._jdf.queryExecution().debug().codegenToSeq()
+    # HotSpot only interprets methods of more than 8,000 bytes.
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
