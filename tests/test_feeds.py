@@ -11,6 +11,7 @@ from feedworks.functions.amounts import clean_amount
 from feedworks.functions.dates import parse_date
 from feedworks.functions.runids import run_id
 from feedworks.operators import feeds as fx
+from feedworks.sources.ad_csv import parse_ad_lines
 from feedworks.sources.tables import Tables
 
 D = dt.date
@@ -207,7 +208,8 @@ def test_adscribe_golden(spark):
 
 
 def test_ad_csv_quotes_and_short_lines(spark):
-    
+    from feedworks.sources.ad_csv import parse_ad_lines
+
     lines = _ad_lines(spark, ["date,notes,revenue", '2024-03-15,"ran long, then ""paused""",5', "2024-03-16", ""])
     rows = sorted(parse_ad_lines(lines).collect(), key=lambda r: r.line_no)
     assert [list(r.cells) for r in rows] == [["2024-03-15", 'ran long, then "paused"', "5"], ["2024-03-16", None, None]]
@@ -257,3 +259,14 @@ def test_parsers_make_methods_that_the_jvm_compiles(spark):
     stages = parsed._jdf.queryExecution().debug().codegenToSeq()
     # HotSpot only interprets methods of more than 8,000 bytes.
     assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
+def test_ad_lines_are_not_shuffled_to_find_their_header(spark):
+    lines = spark.createDataFrame([("f", 1, "date,code"), ("f", 2, "2024-01-01,a")], "src_key string, line_no long, line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = parse_ad_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
